@@ -142,39 +142,67 @@ def load_model(centroids: DataFrame, feature_info: DataFrame) -> SegmentModel:
 
 def amount_z(model: SegmentModel, amount: Column) -> Column:
     """(amount - mean) / stddev, and 0 when stddev is 0 or unknown."""
-    if not model.stddev or model.mean is None:
+    if not model.stddev or model.mean is None or math.isnan(model.stddev):
         return F.lit(0.0)
-    return (amount.cast("double") - F.lit(float(model.mean))) / F.lit(float(model.stddev))
+    stats = F.lit([float(model.mean), float(model.stddev)])
+    return (amount.cast("double") - F.element_at(stats, 1)) / F.element_at(stats, 2)
 
 
-def squared_distance(model: SegmentModel, c: Centroid, z: Column, category: Column) -> Column:
-    """d² = (z - centre)² + Σ over model categories of (indicator - weight)²."""
-    dz = z - F.lit(float(c.center or 0.0))
-    d2 = dz * dz
-    for cat in model.categories:
-        x = F.when(category == F.lit(cat), F.lit(1.0)).otherwise(F.lit(0.0))
-        dx = x - F.lit(float(c.weights.get(cat, 0.0)))
-        d2 = d2 + dx * dx
-    return d2
+def squared_distances(model: SegmentModel, amount: Column, category: Column) -> list[Column]:
+    """d² to each centroid: (z - centre)² + Σ over model categories of
+    (indicator - weight)², expanded as Σ weight² - 2·weight[category] + 1.
+
+    The model's numbers enter as array literals, which generated code reads
+    by reference, so a new model (or a training round) reuses the compiled
+    code of the previous one.
+    """
+    cats = model.categories
+    z = amount_z(model, amount)
+    centers = F.lit([float(c.center or 0.0) for c in model.centroids])
+    sumsq = F.lit([float(sum(c.weights.get(k, 0.0) ** 2 for k in cats)) for c in model.centroids])
+    pos = F.array_position(F.lit(cats), category) if cats else F.lit(0).cast("long")
+    seen = F.when(pos > 0, F.lit(1.0)).otherwise(F.lit(0.0))
+    out = []
+    for i, c in enumerate(model.centroids):
+        weights = F.lit([float(c.weights.get(k, 0.0)) for k in cats]) if cats else F.array().cast("array<double>")
+        w = F.coalesce(F.get(weights, (pos - 1).cast("int")), F.lit(0.0))
+        dz = z - F.element_at(centers, i + 1)
+        d2 = dz * dz + F.element_at(sumsq, i + 1) - F.lit(2.0) * w + seen
+        out.append(F.greatest(d2, F.lit(0.0)))
+    return out
+
+
+def _ranked(model: SegmentModel, amount: Column, category: Column) -> Column:
+    """(distance, centroid_id) structs sorted by distance, then id."""
+    return F.sort_array(
+        F.array(
+            *[
+                F.struct(F.sqrt(d2).alias("distance"), F.lit(c.centroid_id).cast("long").alias("centroid_id"))
+                for c, d2 in zip(model.centroids, squared_distances(model, amount, category))
+            ]
+        )
+    )
 
 
 def nearest_array(model: SegmentModel, amount: Column, category: Column, top: int | None = 5) -> Column:
     """Centroids sorted by distance then id, as (centroid_id, distance)."""
-    z = amount_z(model, amount)
-    pairs = F.array(
+    ranked = _ranked(model, amount, category)
+    n = model.k if top is None else min(top, model.k)
+    return F.array(
         *[
-            F.struct(
-                F.sqrt(squared_distance(model, c, z, category)).alias("distance"),
-                F.lit(c.centroid_id).cast("long").alias("centroid_id"),
-            )
-            for c in model.centroids
+            F.struct(ranked[i]["centroid_id"].alias("centroid_id"), ranked[i]["distance"].alias("distance"))
+            for i in range(n)
         ]
     )
-    ranked = F.transform(
-        F.array_sort(pairs),
-        lambda s: F.struct(s["centroid_id"].alias("centroid_id"), s["distance"].alias("distance")),
-    )
-    return F.slice(ranked, 1, top) if top else ranked
+
+
+def nearest(model: SegmentModel, amount: Column, category: Column) -> Column:
+    """The nearest (distance, centroid_id); ties go to the lowest id."""
+    pairs = [
+        F.struct(F.sqrt(d2).alias("distance"), F.lit(c.centroid_id).cast("long").alias("centroid_id"))
+        for c, d2 in zip(model.centroids, squared_distances(model, amount, category))
+    ]
+    return pairs[0] if len(pairs) == 1 else F.least(*pairs)
 
 
 def score(df: DataFrame, model: SegmentModel, amount: str = "amount", category: str = "item_category") -> DataFrame:
@@ -189,8 +217,7 @@ def score(df: DataFrame, model: SegmentModel, amount: str = "amount", category:
 
 def assign(df: DataFrame, model: SegmentModel, name: str = "cluster_id") -> DataFrame:
     """Add only the nearest centroid id."""
-    arr = nearest_array(model, F.col("amount"), F.col("item_category"), top=1)
-    return df.withColumn(name, arr[0]["centroid_id"])
+    return df.withColumn(name, nearest(model, F.col("amount"), F.col("item_category"))["centroid_id"])
 
 
 def assigned_distance(scored: DataFrame) -> DataFrame:
@@ -223,8 +250,8 @@ def evaluate(df: DataFrame, model: SegmentModel) -> DataFrame:
     One pass groups rows by assigned centroid; the k per-centroid rows are
     then folded into the index with higher-order functions, in Spark.
     """
-    arr = nearest_array(model, F.col("amount"), F.col("item_category"), top=1)
-    per_row = df.select(arr[0]["centroid_id"].alias("cid"), arr[0]["distance"].alias("d"))
+    best = nearest(model, F.col("amount"), F.col("item_category"))
+    per_row = df.select(best["centroid_id"].alias("cid"), best["distance"].alias("d"))
     per_cluster = per_row.groupBy("cid").agg(
         F.count(F.lit(1)).alias("n"), F.sum("d").alias("sum_d"), F.sum(F.col("d") * F.col("d")).alias("sum_d2")
     )
