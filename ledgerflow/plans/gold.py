@@ -341,15 +341,28 @@ def given_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cluster_profile_of(gold: DataFrame) -> DataFrame:
+    """Per cluster: rows, distinct customers, mean and median amount, return rates.
+
+    Distinct customers are counted in their own two-level aggregation: mixed
+    into the same aggregation, Spark's distinct rewrite would build one
+    percentile sketch per (cluster, customer) group.
+    """
     amount_type = feed.CLEAN_SCHEMA["amount"].dataType
+    stats = gold.groupBy("cluster_id").agg(
+        F.count(F.lit(1)).alias("transaction_count"),
+        F.round(F.avg("amount"), 2).cast("decimal(38,2)").alias("average_amount"),
+        profile.approx_median(F.col("amount")).cast(amount_type).alias("median_amount"),
+        *profile.return_rate_columns(),
+    )
+    customers = (
+        gold.groupBy("cluster_id", "customer_id").agg(F.lit(1).alias("one"))
+        .groupBy("cluster_id").agg(F.count(F.lit(1)).alias("customer_count"))
+    )
     return (
-        gold.groupBy("cluster_id")
-        .agg(
-            F.count(F.lit(1)).alias("transaction_count"),
-            F.count_distinct("customer_id").alias("customer_count"),
-            F.round(F.avg("amount"), 2).cast("decimal(38,2)").alias("average_amount"),
-            profile.approx_median(F.col("amount")).cast(amount_type).alias("median_amount"),
-            *profile.return_rate_columns(),
+        stats.join(customers, "cluster_id")
+        .select(
+            "cluster_id", "transaction_count", "customer_count", "average_amount", "median_amount",
+            "return_rate_after_defaulting", "return_rate_when_known",
         )
         .orderBy("cluster_id")
     )
