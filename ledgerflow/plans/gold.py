@@ -272,6 +272,7 @@ def run_gold(
     if model is None:
         checks.enforce(input_guard(snapshot, k))
         model = kmeans.train(snapshot, work_dir, k=k, seed=seed)
+        model.feature_info = [tuple(r) for r in kmeans.feature_info(snapshot).collect()]
     else:
         checks.enforce(checks.report(snapshot, [("valid_features", feature_violations())]))
     gold = segments(snapshot, model)
@@ -522,8 +523,9 @@ def distinct_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean rows as standardised amount plus category indicators."""
+    work = new_run_dir(spark, "encode")
     clean = clean_of(spark, tables_dir)
-    return kmeans.encode(clean, kmeans.Encoding(clean))
+    return kmeans.encode(clean, kmeans.Encoding(kmeans.weighted_vectors(clean, f"{work}/vectors")))
 
 
 def _train(spark: SparkSession, tables_dir: str, job: str) -> tuple[DataFrame, SegmentModel]:
@@ -531,6 +533,7 @@ def _train(spark: SparkSession, tables_dir: str, job: str) -> tuple[DataFrame, S
     snapshot = stage(clean_of(spark, tables_dir).select(*feed.CLEAN_NAMES), f"{work}/snapshot")
     checks.enforce(input_guard(snapshot))
     model = kmeans.train(snapshot, work)
+    model.feature_info = [tuple(r) for r in kmeans.feature_info(snapshot).collect()]
     stage(model.centroids_frame(spark), f"{work}/model/centroids")
     stage(model.feature_info_frame(spark), f"{work}/model/feature_info")
     return snapshot, model
@@ -558,8 +561,7 @@ def kmeans_search_k(spark: SparkSession, tables_dir: str) -> DataFrame:
 def deterministic_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reproducible model: quantile starts, ten Lloyd rounds."""
     work = new_run_dir(spark, "lloyd")
-    snapshot = stage(clean_of(spark, tables_dir).select(*feed.CLEAN_NAMES), f"{work}/snapshot")
-    model, counts = kmeans.deterministic_train(snapshot, work)
+    model, counts = kmeans.deterministic_train(clean_of(spark, tables_dir), work)
     rows = [(*r, int(counts.get(r[0], 0))) for r in model.centroid_rows()]
     schema = StructType([*mdl.CENTROIDS_SCHEMA.fields, StructField("assigned_rows", LongType())])
     return spark.createDataFrame(rows, schema)

@@ -23,6 +23,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread a scan with fewer splits than cores over all cores.
+
+    A small input stored as one file with few row groups is read by as many
+    tasks as it has row groups, leaving cores idle during CPU-heavy parsing.
+    Large inputs already have many splits and are returned unchanged.  Rows
+    are hash-partitioned on ``keys``, which keeps a re-run task's output
+    identical.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate files, from ``spark.checkpoint.dir``."""
     path = spark.conf.get("spark.checkpoint.dir", None)

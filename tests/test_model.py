@@ -68,9 +68,9 @@ def test_assigned_distance_is_picked_by_id(spark):
                                                                     {"T0": "Books", "T1": "Toys", "T2": "Garden"}[r["transaction_id"]]))
 
 
-def test_constant_amount_has_zero_z(spark):
+def test_constant_amount_has_zero_z(spark, work):
     clean = clean_frame(spark, [(7, "Books"), (7, "Toys"), (7, "Books")])
-    enc = kmeans.Encoding(clean)
+    enc = kmeans.Encoding(kmeans.weighted_vectors(clean, f"{work}/vectors"))
     rows = kmeans.encode(clean, enc).collect()
     assert all(r["amount_z"] == 0.0 for r in rows)
     assert sorted(r["features"] for r in rows)[0] == [0.0, 0.0, 1.0]
