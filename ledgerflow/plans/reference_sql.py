@@ -412,6 +412,145 @@ SELECT customer_id, CAST(total AS BIGINT) AS transactions, k AS clusters, CAST(c
   n / total AS dominant_share FROM ranked WHERE rk = 1"""
 )
 
+
+# Re-derivation audit: clean rows against the raw rows with their id, and
+# rejected rows against the raw rows with the same raw id text.
+LINEAGE_AUDIT = _with(
+    """, cpairs AS (
+  SELECT c.transaction_id AS k, list_value(
+      c.customer_id IS DISTINCT FROM d.customer_id,
+      c.signup_date IS DISTINCT FROM d.signup_date, c.purchase_date IS DISTINCT FROM d.purchase_date,
+      c.amount IS DISTINCT FROM d.amount, c.item_category IS DISTINCT FROM d.item_category,
+      c.is_returned IS DISTINCT FROM d.is_returned,
+      c.days_to_first_purchase IS DISTINCT FROM d.days_to_first_purchase,
+      c.signup_date_was_missing IS DISTINCT FROM d.signup_date_was_missing,
+      c.is_returned_was_missing IS DISTINCT FROM d.is_returned_was_missing) AS diff
+  FROM c JOIN (
+    SELECT transaction_id_norm AS transaction_id, customer_id_norm AS customer_id,
+      coalesce(signup_date_typed, purchase_date_typed) AS signup_date, purchase_date_typed AS purchase_date,
+      amount_typed AS amount, item_category_norm AS item_category, coalesce(is_returned_typed, false) AS is_returned,
+      CAST(date_diff('day', coalesce(signup_date_typed, purchase_date_typed), purchase_date_typed) AS BIGINT)
+        AS days_to_first_purchase, signup_date_was_missing, is_returned_was_missing FROM t) d
+  ON c.transaction_id = d.transaction_id),
+rpairs AS (
+  SELECT r.transaction_id AS k, list_value(
+      r.customer_id IS DISTINCT FROM t.customer_id, r.signup_date IS DISTINCT FROM t.signup_date,
+      r.purchase_date IS DISTINCT FROM t.purchase_date, r.amount IS DISTINCT FROM t.amount,
+      r.item_category IS DISTINCT FROM t.item_category, r.is_returned IS DISTINCT FROM t.is_returned,
+      r.signup_date_was_missing IS DISTINCT FROM t.signup_date_was_missing,
+      r.is_returned_was_missing IS DISTINCT FROM t.is_returned_was_missing) AS diff
+  FROM r JOIN t ON r.transaction_id = t.transaction_id),
+cnames AS (SELECT unnest(['customer_id', 'signup_date', 'purchase_date', 'amount', 'item_category', 'is_returned',
+  'days_to_first_purchase', 'signup_date_was_missing', 'is_returned_was_missing']) AS name,
+  unnest(range(1, 10)) AS i),
+rnames AS (SELECT unnest(['customer_id', 'signup_date', 'purchase_date', 'amount', 'item_category', 'is_returned',
+  'signup_date_was_missing', 'is_returned_was_missing']) AS name, unnest(range(1, 9)) AS i)
+SELECT 'clean' AS side, k AS transaction_id, name AS column_name, count(*) AS mismatched_pairs
+FROM cpairs, cnames WHERE diff[i] GROUP BY k, name
+UNION ALL
+SELECT 'rejected', k, name, count(*) FROM rpairs, rnames WHERE diff[i] GROUP BY k, name"""
+)
+
+
+def _strict_date(c: str) -> str:
+    return f"(regexp_full_match({c}, {_DATE}) AND substr({c}, 1, 4) <> '0000' AND try_cast({c} AS DATE) IS NOT NULL)"
+
+
+BRONZE_CONTRACT_REPORT = f"""WITH checks AS (
+  SELECT 'schema' AS "check", CAST(0 AS BIGINT) AS violations
+  UNION ALL SELECT 'no_sql_null', count(*) FILTER (WHERE transaction_id IS NULL OR customer_id IS NULL
+    OR signup_date IS NULL OR purchase_date IS NULL OR amount IS NULL OR item_category IS NULL OR is_returned IS NULL)
+    FROM txn_raw
+  UNION ALL SELECT 'no_null_marker', count(*) FILTER (WHERE transaction_id = 'NULL' OR customer_id = 'NULL'
+    OR purchase_date = 'NULL' OR amount = 'NULL' OR item_category = 'NULL') FROM txn_raw
+  UNION ALL SELECT 'not_blank', count(*) FILTER (WHERE trim(transaction_id, {_WS}) = ''
+    OR trim(customer_id, {_WS}) = '' OR trim(item_category, {_WS}) = '') FROM txn_raw
+  UNION ALL SELECT 'unique_ids', count(*) - count(DISTINCT transaction_id) FROM txn_raw
+  UNION ALL SELECT 'signup_parseable', count(*) FILTER (WHERE signup_date <> 'NULL'
+    AND NOT {_strict_date('signup_date')}) FROM txn_raw
+  UNION ALL SELECT 'purchase_parseable', count(*) FILTER (WHERE purchase_date IS NULL
+    OR NOT {_strict_date('purchase_date')}) FROM txn_raw
+  UNION ALL SELECT 'amount_parseable', count(*) FILTER (WHERE amount IS NULL OR NOT regexp_full_match(amount, {_AMOUNT})
+    OR try_cast(amount AS DECIMAL(38,9)) IS NULL) FROM txn_raw
+  UNION ALL SELECT 'returned_values', count(*) FILTER (WHERE is_returned NOT IN ('TRUE', 'FALSE', 'NULL')) FROM txn_raw)
+SELECT "check", violations, violations = 0 AS passed FROM checks"""
+
+# Delivered files split into lines (one trailing CR removed, final empty
+# line dropped) and checked against the expected header and record shape.
+_FIELD = """(?:"(?:[^"]|"")*"|[^,"]*)"""
+_FILES = f"""WITH hdr AS (SELECT string_agg(column_name, ',' ORDER BY ordinal) AS h FROM feed_columns),
+split AS (
+  SELECT file_name, arrived_at, content,
+    list_transform(string_split(content, chr(10)),
+      lambda x: CASE WHEN suffix(x, chr(13)) THEN left(x, length(x) - 1) ELSE x END) AS parts
+  FROM feed_files),
+lines AS (
+  SELECT file_name, arrived_at, content,
+    CASE WHEN length(content) = 0 THEN []::VARCHAR[]
+      WHEN parts[len(parts)] = '' THEN parts[1:len(parts) - 1] ELSE parts END AS ls
+  FROM split),
+files AS (
+  SELECT file_name, arrived_at, content, ls[1] AS header, ls[2:] AS recs,
+    list_position(list_transform(ls[2:], lambda l: NOT regexp_full_match(l, '{_FIELD}(?:,{_FIELD})*')), true)
+      AS bad_quote,
+    list_position(list_transform(ls[2:], lambda l: len(regexp_extract_all(l, '(?:^|,)({_FIELD})', 1)) <> 7), true)
+      AS bad_count
+  FROM lines),
+judged AS (
+  SELECT files.*, CASE WHEN length(content) = 0 THEN 'empty_file'
+      WHEN header IS DISTINCT FROM hdr.h THEN 'header_mismatch'
+      WHEN coalesce(bad_quote, 0) > 0 THEN 'bad_quoting'
+      WHEN coalesce(bad_count, 0) > 0 THEN 'wrong_field_count' END AS reason
+  FROM files, hdr)
+"""
+
+CSV_QUARANTINE = (
+    _FILES
+    + """SELECT file_name, arrived_at, reason,
+  CAST(CASE reason WHEN 'bad_quoting' THEN bad_quote WHEN 'wrong_field_count' THEN bad_count END AS BIGINT) AS bad_record
+FROM judged WHERE reason IS NOT NULL"""
+)
+
+
+def _unquote(i: int) -> str:
+    f = f"fs[{i}]"
+    return (
+        f"CASE WHEN prefix({f}, '\"') THEN replace({f}[2:length({f}) - 1], '\"\"', '\"') "
+        f"WHEN {f} = '' THEN NULL ELSE {f} END"
+    )
+
+
+BRONZE_LOAD_FILES = (
+    _FILES
+    + f""", recs AS (
+  SELECT file_name, unnest(recs) AS line, unnest(range(1, len(recs) + 1)) AS n FROM judged WHERE reason IS NULL),
+fields AS (SELECT file_name, n, regexp_extract_all(line, '(?:^|,)({_FIELD})', 1) AS fs FROM recs)
+SELECT {', '.join(_unquote(i) + ' AS ' + c for i, c in enumerate(_RAW_COLS.split(', '), start=1))},
+  file_name AS source_file, CAST(n AS BIGINT) AS record_number FROM fields"""
+)
+
+GOLD_RESCORE = (
+    _SCORED.replace("cent AS (SELECT centroid_id,", "cent0 AS (SELECT centroid_id,", 1).replace(
+        "FROM model_centroids GROUP BY centroid_id),",
+        """FROM model_centroids GROUP BY centroid_id),
+cent AS (SELECT * FROM cent0),
+swapped AS (SELECT c.centroid_id, CASE c.centroid_id WHEN 1 THEN (SELECT m FROM cent0 WHERE centroid_id = 2)
+    WHEN 2 THEN (SELECT m FROM cent0 WHERE centroid_id = 1) ELSE c.m END AS m, c.w FROM cent0 c),""",
+        1,
+    )
+    + """, d2 AS (
+  SELECT rid, swapped.centroid_id,
+    sqrt((z - coalesce(swapped.m, 0)) * (z - coalesce(swapped.m, 0)) + (
+      SELECT sum(power((CASE WHEN rows.item_category = cats.category THEN 1.0 ELSE 0.0 END)
+        - coalesce((SELECT x.value FROM unnest(swapped.w) AS u(x) WHERE x.category = cats.category LIMIT 1), 0.0), 2))
+      FROM cats)) AS distance
+  FROM rows, swapped),
+best2 AS (SELECT rid, arg_min(centroid_id, (distance, centroid_id)) AS cluster_id FROM d2 GROUP BY rid)
+SELECT CAST(best.cluster_id AS BIGINT) AS old_cluster_id, CAST(best2.cluster_id AS BIGINT) AS new_cluster_id,
+  count(*) AS rows FROM best JOIN best2 USING (rid) GROUP BY 1, 2"""
+)
+
+
 ORACLES = {
     "normalized_feed": NORMALIZED_FEED,
     "typed_feed": TYPED_FEED,
@@ -446,4 +585,9 @@ ORACLES = {
     "kmeans_evaluate_given_model": KMEANS_EVALUATE_GIVEN_MODEL,
     "category_mix": CATEGORY_MIX,
     "customer_dominant_cluster": CUSTOMER_DOMINANT_CLUSTER,
+    "lineage_audit": LINEAGE_AUDIT,
+    "bronze_contract_report": BRONZE_CONTRACT_REPORT,
+    "csv_quarantine": CSV_QUARANTINE,
+    "bronze_load_files": BRONZE_LOAD_FILES,
+    "gold_rescore": GOLD_RESCORE,
 }
