@@ -136,56 +136,101 @@ def join_fanout(raw: DataFrame, key_expr: Column) -> DataFrame:
     )
 
 
-def _mismatch_rows(pairs: DataFrame, side: str, columns: Sequence[str], key: str) -> DataFrame:
-    diffs = F.array(
-        *[
-            F.struct(F.lit(c).alias("column_name"), (~F.col(f"p.{c}").eqNullSafe(F.col(f"r.{c}"))).alias("differs"))
-            for c in columns
-        ]
+def _counts(df: DataFrame, key: Column, columns: Sequence[str]) -> DataFrame:
+    """Per (key, column, value) the number of rows, values as text.
+
+    Each column keeps one type on both sides, so its text form compares
+    exactly; NULL stays NULL and groups as one value.
+    """
+    cells = F.array(
+        *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns]
     )
     return (
-        pairs.select(F.col(f"p.{key}").alias(key), F.inline(diffs))
-        .filter("differs")
-        .groupBy(key, "column_name")
-        .agg(F.count(F.lit(1)).alias("mismatched_pairs"))
-        .select(F.lit(side).alias("side"), key, "column_name", "mismatched_pairs")
+        df.select(key.alias("k"), F.inline(cells))
+        .groupBy("k", "column_name", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
 
 
-def lineage_pairs_clean(clean: DataFrame, raw: DataFrame) -> DataFrame:
-    """Each clean row joined to the raw rows re-derived with its id."""
-    derived = cleanse.validate(raw).select(*cleanse.clean_columns())
-    return clean.alias("p").join(
-        derived.alias("r"), F.col(f"p.{feed.KEY}") == F.col(f"r.{feed.KEY}"), "inner"
+def pair_mismatches(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column,
+                    columns: Sequence[str]) -> DataFrame:
+    """Per key and column, how many (left row, right row) pairs with that key
+    differ null-safely in the column, without forming the pairs.
+
+    Pairs per key are n_left * n_right; pairs that agree on a column are the
+    sum over its values of the two sides' counts multiplied.  A key carried
+    by a large share of the rows therefore costs a few counts, not the
+    square of its rows.
+    """
+    lc = _counts(left, left_key, columns).withColumnRenamed("n", "nl")
+    rc = _counts(right, right_key, columns).withColumnRenamed("n", "nr")
+    agree = (
+        lc.join(
+            rc,
+            (lc["k"] == rc["k"]) & (lc["column_name"] == rc["column_name"]) & lc["value"].eqNullSafe(rc["value"]),
+        )
+        .groupBy(lc["k"].alias("k"), lc["column_name"].alias("column_name"))
+        .agg(F.sum(F.col("nl") * F.col("nr")).alias("agree"))
+    )
+    lt = left.select(left_key.alias("k")).filter(F.col("k").isNotNull()).groupBy("k").agg(F.count(F.lit(1)).alias("nl"))
+    rt = right.select(right_key.alias("k")).filter(F.col("k").isNotNull()).groupBy("k").agg(F.count(F.lit(1)).alias("nr"))
+    names = F.array(*[F.lit(c) for c in columns])
+    totals = lt.join(rt, "k").select("k", (F.col("nl") * F.col("nr")).alias("pairs"), F.explode(names).alias("column_name"))
+    return (
+        totals.join(agree, ["k", "column_name"], "left")
+        .select("k", "column_name", (F.col("pairs") - F.coalesce(F.col("agree"), F.lit(0))).alias("mismatched_pairs"))
+        .filter(F.col("mismatched_pairs") > 0)
     )
 
 
-def lineage_pairs_rejected(rejected: DataFrame, raw: DataFrame) -> DataFrame:
-    """Each rejected row joined to the raw rows with the same raw id text."""
-    derived = cleanse.normalize(raw).select(*feed.FEED_NAMES, "signup_date_was_missing", "is_returned_was_missing")
-    return rejected.alias("p").join(
-        derived.alias("r"), F.col(f"p.{feed.KEY}") == F.col(f"r.{feed.KEY}"), "inner"
+def differing_pair_count(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column,
+                         columns: Sequence[str]) -> DataFrame:
+    """One row ``violations``: (left, right) pairs with equal keys that differ
+    null-safely in any of ``columns``, counted without forming the pairs."""
+    def tuples(df: DataFrame, key: Column, side: str) -> DataFrame:
+        row = F.struct(*[F.col(c).cast("string").alias(c) for c in columns])
+        return (
+            df.select(key.alias("k"), row.alias("row"))
+            .filter(F.col("k").isNotNull())
+            .groupBy("k", "row")
+            .agg(F.count(F.lit(1)).alias(side))
+        )
+
+    lt, rt = tuples(left, left_key, "nl"), tuples(right, right_key, "nr")
+    lk = lt.groupBy("k").agg(F.sum("nl").alias("nl"))
+    rk = rt.groupBy("k").agg(F.sum("nr").alias("nr"))
+    pairs = lk.join(rk, "k").agg(F.coalesce(F.sum(F.col("nl") * F.col("nr")), F.lit(0)).alias("pairs"))
+    agree = lt.join(rt, ["k", "row"]).agg(F.coalesce(F.sum(F.col("nl") * F.col("nr")), F.lit(0)).alias("agree"))
+    return pairs.unionByName(agree.withColumnRenamed("agree", "pairs").select((-F.col("pairs")).alias("pairs"))).agg(
+        F.sum("pairs").cast("long").alias("violations")
     )
 
 
+def derived_clean(raw: DataFrame) -> DataFrame:
+    """The ten clean columns re-derived from every raw row."""
+    return cleanse.validate(raw).select(*cleanse.clean_columns())
+
+
+def derived_rejected(raw: DataFrame) -> DataFrame:
+    """Raw texts and both missing flags re-derived from every raw row."""
+    return cleanse.normalize(raw).select(*feed.FEED_NAMES, "signup_date_was_missing", "is_returned_was_missing")
+
+
 REJECTED_LINEAGE_COLUMNS = [*feed.FEED_NAMES, "signup_date_was_missing", "is_returned_was_missing"]
 
 
 def lineage_mismatches(clean: DataFrame, rejected: DataFrame, raw: DataFrame) -> DataFrame:
-    """Keys and columns whose published value differs from re-derivation."""
-    clean_side = _mismatch_rows(lineage_pairs_clean(clean, raw), "clean", feed.CLEAN_NAMES, feed.KEY)
-    rejected_side = _mismatch_rows(
-        lineage_pairs_rejected(rejected, raw), "rejected", REJECTED_LINEAGE_COLUMNS, feed.KEY
-    )
-    return clean_side.unionByName(rejected_side)
-
+    """Keys and columns whose published value differs from re-derivation.
 
-def differing_pairs(columns: Sequence[str]) -> Column:
-    """Aggregate: joined pairs that differ in any of ``columns``."""
-    any_diff = F.lit(False)
-    for c in columns:
-        any_diff = any_diff | ~F.col(f"p.{c}").eqNullSafe(F.col(f"r.{c}"))
-    return F.count_if(any_diff)
+    Clean rows pair with raw rows of the same normalised id; rejected rows
+    pair with raw rows of the same raw id text (NULL ids pair with nothing).
+    """
+    key = F.col(feed.KEY)
+    clean_side = pair_mismatches(clean, derived_clean(raw), key, key, feed.CLEAN_NAMES)
+    rejected_side = pair_mismatches(rejected, derived_rejected(raw), key, key, REJECTED_LINEAGE_COLUMNS)
+    return clean_side.select(F.lit("clean").alias("side"), F.col("k").alias(feed.KEY), "column_name", "mismatched_pairs").unionByName(
+        rejected_side.select(F.lit("rejected").alias("side"), F.col("k").alias(feed.KEY), "column_name", "mismatched_pairs")
+    )
 
 
 def symmetric_difference_count(a: DataFrame, b: DataFrame) -> DataFrame:

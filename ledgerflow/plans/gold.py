@@ -199,8 +199,10 @@ def assertions_report(clean: DataFrame, gold: DataFrame, model: SegmentModel, k:
         ],
     )
     others = [c for c in feed.CLEAN_NAMES if c != feed.KEY]
-    pairs = clean.alias("p").join(gold.alias("r"), F.col(f"p.{feed.KEY}") == F.col(f"r.{feed.KEY}"), "inner")
-    keyed = checks.report(pairs, [("keyed_diff", reconcile.differing_pairs(others))])
+    key = F.col(feed.KEY)
+    keyed = checks.report_of_columns(
+        reconcile.differing_pair_count(clean, gold, key, key, others), [("keyed_diff", F.col("violations"))]
+    )
     evaluation = mdl.evaluate(clean, model)
     metrics = checks.report(
         evaluation,

@@ -121,13 +121,16 @@ def assertions_report(raw: DataFrame, clean: DataFrame, rejected: DataFrame) ->
         rejected,
         [("reasons_populated", checks.count_where((F.size(reasons) <= 0) | F.exists(reasons, lambda r: r.isNull())))],
     )
-    clean_lineage = checks.report(
-        reconcile.lineage_pairs_clean(clean, raw),
-        [("clean_lineage", reconcile.differing_pairs(feed.CLEAN_NAMES))],
+    key = F.col(feed.KEY)
+    clean_lineage = checks.report_of_columns(
+        reconcile.differing_pair_count(clean, reconcile.derived_clean(raw), key, key, feed.CLEAN_NAMES),
+        [("clean_lineage", F.col("violations"))],
     )
-    rejected_lineage = checks.report(
-        reconcile.lineage_pairs_rejected(rejected, raw),
-        [("rejected_lineage", reconcile.differing_pairs(reconcile.REJECTED_LINEAGE_COLUMNS))],
+    rejected_lineage = checks.report_of_columns(
+        reconcile.differing_pair_count(
+            rejected, reconcile.derived_rejected(raw), key, key, reconcile.REJECTED_LINEAGE_COLUMNS
+        ),
+        [("rejected_lineage", F.col("violations"))],
     )
     parts = [schemas, clean_checks, rejected_unique, row_counts, disjoint, coverage, populated, clean_lineage, rejected_lineage]
     order = [
