@@ -140,14 +140,24 @@ def _counts(df: DataFrame, key: Column, columns: Sequence[str]) -> DataFrame:
     """Per (key, column, value) the number of rows, values as text.
 
     Each column keeps one type on both sides, so its text form compares
-    exactly; NULL stays NULL and groups as one value.
+    exactly.  NULL is carried as a flag beside an empty text, so equal
+    values join on plain equality and the join reuses the counts' hash
+    partitioning instead of shuffling again.
     """
     cells = F.array(
-        *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns]
+        *[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.col(c).isNull().alias("is_null"),
+                F.coalesce(F.col(c).cast("string"), F.lit("")).alias("value"),
+            )
+            for c in columns
+        ]
     )
     return (
         df.select(key.alias("k"), F.inline(cells))
-        .groupBy("k", "column_name", "value")
+        .filter(F.col("k").isNotNull())
+        .groupBy("k", "column_name", "is_null", "value")
         .agg(F.count(F.lit(1)).alias("n"))
     )
 
@@ -157,30 +167,24 @@ def pair_mismatches(left: DataFrame, right: DataFrame, left_key: Column, right_k
     """Per key and column, how many (left row, right row) pairs with that key
     differ null-safely in the column, without forming the pairs.
 
-    Pairs per key are n_left * n_right; pairs that agree on a column are the
-    sum over its values of the two sides' counts multiplied.  A key carried
-    by a large share of the rows therefore costs a few counts, not the
-    square of its rows.
+    Pairs per key are n_left * n_right, and the pairs that agree on a column
+    are the sum over its values of the two sides' counts multiplied.  Every
+    column of a key has the same n_left and n_right, so both totals are
+    themselves sums over the column's counts.  A key carried by a large share
+    of the rows therefore costs a few counts, not the square of its rows.
     """
+    keys = ["k", "column_name", "is_null", "value"]
     lc = _counts(left, left_key, columns).withColumnRenamed("n", "nl")
     rc = _counts(right, right_key, columns).withColumnRenamed("n", "nr")
-    agree = (
-        lc.join(
-            rc,
-            (lc["k"] == rc["k"]) & (lc["column_name"] == rc["column_name"]) & lc["value"].eqNullSafe(rc["value"]),
-        )
-        .groupBy(lc["k"].alias("k"), lc["column_name"].alias("column_name"))
-        .agg(F.sum(F.col("nl") * F.col("nr")).alias("agree"))
+    both = lc.join(rc, keys, "full_outer").select(
+        "k", "column_name", F.coalesce("nl", F.lit(0)).alias("nl"), F.coalesce("nr", F.lit(0)).alias("nr")
     )
-    lt = left.select(left_key.alias("k")).filter(F.col("k").isNotNull()).groupBy("k").agg(F.count(F.lit(1)).alias("nl"))
-    rt = right.select(right_key.alias("k")).filter(F.col("k").isNotNull()).groupBy("k").agg(F.count(F.lit(1)).alias("nr"))
-    names = F.array(*[F.lit(c) for c in columns])
-    totals = lt.join(rt, "k").select("k", (F.col("nl") * F.col("nr")).alias("pairs"), F.explode(names).alias("column_name"))
-    return (
-        totals.join(agree, ["k", "column_name"], "left")
-        .select("k", "column_name", (F.col("pairs") - F.coalesce(F.col("agree"), F.lit(0))).alias("mismatched_pairs"))
-        .filter(F.col("mismatched_pairs") > 0)
+    per_column = both.groupBy("k", "column_name").agg(
+        F.sum("nl").alias("nl"), F.sum("nr").alias("nr"), F.sum(F.col("nl") * F.col("nr")).alias("agree")
     )
+    return per_column.select(
+        "k", "column_name", (F.col("nl") * F.col("nr") - F.col("agree")).alias("mismatched_pairs")
+    ).filter(F.col("mismatched_pairs") > 0)
 
 
 def differing_pair_count(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column,
@@ -247,3 +251,18 @@ def symmetric_difference_count(a: DataFrame, b: DataFrame) -> DataFrame:
         .agg(F.max("in_a").alias("in_a"), F.max("in_b").alias("in_b"))
         .agg(F.count_if(F.col("in_a") != F.col("in_b")).alias("violations"))
     )
+
+
+def one_sided_rows(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Distinct rows only in ``a`` (side ``left``) or only in ``b`` (``right``),
+    comparing all columns with NULL equal to NULL."""
+    cols = a.columns
+    tagged = a.select(F.struct(*cols).alias("row"), F.lit(1).alias("in_a"), F.lit(0).alias("in_b")).unionByName(
+        b.select(F.struct(*cols).alias("row"), F.lit(0).alias("in_a"), F.lit(1).alias("in_b"))
+    )
+    return (
+        tagged.groupBy("row")
+        .agg(F.max("in_a").alias("in_a"), F.max("in_b").alias("in_b"))
+        .filter(F.col("in_a") != F.col("in_b"))
+        .select(F.when(F.col("in_a") == 1, F.lit("left")).otherwise(F.lit("right")).alias("side"), "row.*")
+    )

@@ -575,3 +575,27 @@ def gold_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, clean_of(spark, tables_dir), Warehouse(spark, warehouse_dir(spark)), new_run_dir(spark, "gold")
     )
     return run.gold
+
+
+def keyed_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per transaction id and column: Silver/Gold row pairs with that id whose
+    value differs, for the nine non-key clean columns.
+
+    Gold is the clean snapshot scored with the published model, so only ids
+    sent several times with different contents appear.
+    """
+    model = published_model(spark, tables_dir)
+    snapshot = stage(clean_of(spark, tables_dir), f"{new_run_dir(spark, 'keyed-diff')}/snapshot")
+    key = F.col(feed.KEY)
+    others = [c for c in feed.CLEAN_NAMES if c != feed.KEY]
+    return reconcile.pair_mismatches(snapshot, segments(snapshot, model), key, key, others).select(
+        F.col("k").alias(feed.KEY), "column_name", "mismatched_pairs"
+    )
+
+
+def rows_equal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct ten-column rows found on only one side of the clean snapshot
+    and the scored Gold rows without ``cluster_id``, with the side."""
+    model = published_model(spark, tables_dir)
+    snapshot = stage(clean_of(spark, tables_dir), f"{new_run_dir(spark, 'rows-equal')}/snapshot")
+    return reconcile.one_sided_rows(snapshot.select(*feed.CLEAN_NAMES), segments(snapshot, model).select(*feed.CLEAN_NAMES))
