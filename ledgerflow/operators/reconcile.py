@@ -136,29 +136,35 @@ def join_fanout(raw: DataFrame, key_expr: Column) -> DataFrame:
     )
 
 
-def _counts(df: DataFrame, key: Column, columns: Sequence[str]) -> DataFrame:
-    """Per (key, column, value) the number of rows, values as text.
+def _versions(df: DataFrame, key: Column, columns: Sequence[str], name: str) -> DataFrame:
+    """Per key, each distinct row of ``columns`` and how many rows carry it."""
+    row = F.struct(*[F.col(c) for c in columns])
+    return (
+        df.select(key.alias("k"), row.alias("row"))
+        .filter(F.col("k").isNotNull())
+        .groupBy("k", "row")
+        .agg(F.count(F.lit(1)).alias(name))
+    )
+
 
-    Each column keeps one type on both sides, so its text form compares
-    exactly.  NULL is carried as a flag beside an empty text, so equal
-    values join on plain equality and the join reuses the counts' hash
-    partitioning instead of shuffling again.
+def _matched_versions(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column,
+                      columns: Sequence[str]) -> DataFrame:
+    """Both sides' distinct rows per key, side by side (0 where absent).
+
+    Rows compare as whole typed tuples, NULL equal to NULL, so copies of a
+    row collapse into one count before anything is paired.
     """
-    cells = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(c).isNull().alias("is_null"),
-                F.coalesce(F.col(c).cast("string"), F.lit("")).alias("value"),
-            )
-            for c in columns
-        ]
+    lv = _versions(left, left_key, columns, "nl")
+    rv = _versions(right, right_key, columns, "nr")
+    return lv.join(rv, ["k", "row"], "full_outer").select(
+        "k", "row", F.coalesce("nl", F.lit(0)).alias("nl"), F.coalesce("nr", F.lit(0)).alias("nr")
     )
-    return (
-        df.select(key.alias("k"), F.inline(cells))
-        .filter(F.col("k").isNotNull())
-        .groupBy("k", "column_name", "is_null", "value")
-        .agg(F.count(F.lit(1)).alias("n"))
+
+
+def _key_pairs(versions: DataFrame) -> DataFrame:
+    """Per key: left rows, right rows, and pairs that agree on every column."""
+    return versions.groupBy("k").agg(
+        F.sum("nl").alias("nl"), F.sum("nr").alias("nr"), F.sum(F.col("nl") * F.col("nr")).alias("agree")
     )
 
 
@@ -167,46 +173,47 @@ def pair_mismatches(left: DataFrame, right: DataFrame, left_key: Column, right_k
     """Per key and column, how many (left row, right row) pairs with that key
     differ null-safely in the column, without forming the pairs.
 
-    Pairs per key are n_left * n_right, and the pairs that agree on a column
-    are the sum over its values of the two sides' counts multiplied.  Every
-    column of a key has the same n_left and n_right, so both totals are
-    themselves sums over the column's counts.  A key carried by a large share
-    of the rows therefore costs a few counts, not the square of its rows.
+    Pairs per key are n_left * n_right.  Distinct rows per key are counted
+    first; keys whose pairs all agree drop out.  For the rest, the pairs that
+    agree on one column are the sum over its values of the two sides' counts
+    multiplied.  A key carried by a large share of the rows therefore costs a
+    few counts, not the square of its rows.
     """
-    keys = ["k", "column_name", "is_null", "value"]
-    lc = _counts(left, left_key, columns).withColumnRenamed("n", "nl")
-    rc = _counts(right, right_key, columns).withColumnRenamed("n", "nr")
-    both = lc.join(rc, keys, "full_outer").select(
-        "k", "column_name", F.coalesce("nl", F.lit(0)).alias("nl"), F.coalesce("nr", F.lit(0)).alias("nr")
+    versions = _matched_versions(left, right, left_key, right_key, columns)
+    bad = _key_pairs(versions).filter(F.col("nl") * F.col("nr") > F.col("agree")).select(
+        "k", (F.col("nl") * F.col("nr")).alias("pairs")
     )
-    per_column = both.groupBy("k", "column_name").agg(
-        F.sum("nl").alias("nl"), F.sum("nr").alias("nr"), F.sum(F.col("nl") * F.col("nr")).alias("agree")
+    cells = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.col(f"row.{c}").isNull().alias("is_null"),
+                F.coalesce(F.col(f"row.{c}").cast("string"), F.lit("")).alias("value"),
+            )
+            for c in columns
+        ]
+    )
+    per_value = (
+        versions.join(bad, "k")
+        .select("k", "pairs", "nl", "nr", F.inline(cells))
+        .groupBy("k", "column_name", "is_null", "value")
+        .agg(F.first("pairs").alias("pairs"), F.sum("nl").alias("nl"), F.sum("nr").alias("nr"))
+    )
+    return (
+        per_value.groupBy("k", "column_name")
+        .agg(F.first("pairs").alias("pairs"), F.sum(F.col("nl") * F.col("nr")).alias("agree"))
+        .select("k", "column_name", (F.col("pairs") - F.col("agree")).alias("mismatched_pairs"))
+        .filter(F.col("mismatched_pairs") > 0)
     )
-    return per_column.select(
-        "k", "column_name", (F.col("nl") * F.col("nr") - F.col("agree")).alias("mismatched_pairs")
-    ).filter(F.col("mismatched_pairs") > 0)
 
 
 def differing_pair_count(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column,
                          columns: Sequence[str]) -> DataFrame:
     """One row ``violations``: (left, right) pairs with equal keys that differ
     null-safely in any of ``columns``, counted without forming the pairs."""
-    def tuples(df: DataFrame, key: Column, side: str) -> DataFrame:
-        row = F.struct(*[F.col(c).cast("string").alias(c) for c in columns])
-        return (
-            df.select(key.alias("k"), row.alias("row"))
-            .filter(F.col("k").isNotNull())
-            .groupBy("k", "row")
-            .agg(F.count(F.lit(1)).alias(side))
-        )
-
-    lt, rt = tuples(left, left_key, "nl"), tuples(right, right_key, "nr")
-    lk = lt.groupBy("k").agg(F.sum("nl").alias("nl"))
-    rk = rt.groupBy("k").agg(F.sum("nr").alias("nr"))
-    pairs = lk.join(rk, "k").agg(F.coalesce(F.sum(F.col("nl") * F.col("nr")), F.lit(0)).alias("pairs"))
-    agree = lt.join(rt, ["k", "row"]).agg(F.coalesce(F.sum(F.col("nl") * F.col("nr")), F.lit(0)).alias("agree"))
-    return pairs.unionByName(agree.withColumnRenamed("agree", "pairs").select((-F.col("pairs")).alias("pairs"))).agg(
-        F.sum("pairs").cast("long").alias("violations")
+    per_key = _key_pairs(_matched_versions(left, right, left_key, right_key, columns))
+    return per_key.agg(
+        F.coalesce(F.sum(F.col("nl") * F.col("nr") - F.col("agree")), F.lit(0)).cast("long").alias("violations")
     )
 
 
