@@ -551,6 +551,15 @@ SELECT CAST(best.cluster_id AS BIGINT) AS old_cluster_id, CAST(best2.cluster_id
 )
 
 
+# Appending in arrival order keeps only the first delivery of each content.
+BRONZE_INCREMENTAL_APPEND = f"""WITH loaded AS ({BRONZE_LOAD_FILES}),
+firsts AS (
+  SELECT file_name, arrived_at FROM (
+    SELECT file_name, arrived_at,
+      row_number() OVER (PARTITION BY sha256(content) ORDER BY arrived_at, file_name) AS rn
+    FROM feed_files) WHERE rn = 1)
+SELECT loaded.*, firsts.arrived_at AS loaded_at FROM loaded JOIN firsts ON loaded.source_file = firsts.file_name"""
+
 ORACLES = {
     "normalized_feed": NORMALIZED_FEED,
     "typed_feed": TYPED_FEED,
@@ -590,4 +599,5 @@ ORACLES = {
     "csv_quarantine": CSV_QUARANTINE,
     "bronze_load_files": BRONZE_LOAD_FILES,
     "gold_rescore": GOLD_RESCORE,
+    "bronze_incremental_append": BRONZE_INCREMENTAL_APPEND,
 }
