@@ -98,7 +98,10 @@ def schema_mismatch(actual: StructType, expected: StructType) -> int:
 
 def not_null_violations(columns: Sequence[str]) -> Column:
     """Rows with a NULL in any of ``columns``."""
-    return count_where(F.greatest(*[F.col(c).isNull() for c in columns]) if len(columns) > 1 else F.col(columns[0]).isNull())
+    any_null = F.lit(False)
+    for c in columns:
+        any_null = any_null | F.col(c).isNull()
+    return count_where(any_null)
 
 
 def duplicate_violations(key: str, ignore_nulls: bool = False) -> Column:

@@ -14,7 +14,6 @@ joined back on feature values.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -290,7 +289,3 @@ def centroids_report(centroids: DataFrame, model: SegmentModel) -> DataFrame:
             )
         )
     ).orderBy("centroid_id", "feature", F.desc("standardized"))
-
-
-def categories_of(model: SegmentModel) -> Sequence[str]:
-    return model.categories

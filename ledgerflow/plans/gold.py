@@ -108,7 +108,6 @@ def publish_gate(snapshot: DataFrame, gold: DataFrame) -> DataFrame:
 
 def model_structure(centroids: DataFrame, feature_info: DataFrame, gold: DataFrame, k: int = K) -> DataFrame:
     """Checks of a stored model's tables and of its use by Gold rows."""
-    spark = centroids.sparkSession
     feats = F.array(*[F.lit(f) for f in sorted(FEATURES)])
     feature_sets = centroids.select(F.col("feature").alias("f"), F.lit("c").alias("t")).unionByName(
         feature_info.select(F.col("input").alias("f"), F.lit("i").alias("t"))
@@ -156,7 +155,6 @@ def model_structure(centroids: DataFrame, feature_info: DataFrame, gold: DataFra
         feature_info.filter(F.col("input") == feed.NUMERIC_FEATURE),
         [("statistics_valid", F.when(F.count_if(F.col("stddev") > 0) > 0, 0).otherwise(1))],
     )
-    del spark
     return checks.combine([feature_list, structure, weight_sums, unused, stats])
 
 
