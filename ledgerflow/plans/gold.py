@@ -251,6 +251,7 @@ class GoldRun:
     gate: list
     published: bool
     audit: list | None
+    reports: dict | None = None
 
 
 def run_gold(
@@ -288,8 +289,18 @@ def run_gold(
             (gold, GOLD, GOLD_TABLE, "Clean purchases with their segment", feed.GOLD_DESCRIPTIONS),
         ]
     )
-    audit = [tuple(r) for r in assertions_report(snapshot, published[2], model, k).collect()]
-    return GoldRun(snapshot, published[2], model, gate, True, audit)
+    gold_table = published[2]
+    audit = [tuple(r) for r in assertions_report(snapshot, gold_table, model, k).collect()]
+    reports = {
+        "evaluation": mdl.evaluate(snapshot, model),
+        "feature_info": model.feature_info_frame(spark),
+        "centroids": mdl.centroids_report(model.centroids_frame(spark), model),
+        "cluster_profile": cluster_profile_of(gold_table),
+        "category_mix": category_mix_of(gold_table),
+    }
+    for name, report in reports.items():
+        stage(report, f"{work_dir}/reports/{name}")
+    return GoldRun(snapshot, gold_table, model, gate, True, audit, reports)
 
 
 def _run_given(spark: SparkSession, tables_dir: str, model: SegmentModel | None = None) -> GoldRun:

@@ -155,6 +155,8 @@ def test_gold_gate_refuses_repeated_ids_and_keeps_old_table(spark, work):
     unique = clean_frame(spark, [(5, "Books"), (15, "Toys")])
     first = gold.run_gold(spark, unique, warehouse, f"{work}/r1", model=model, k=2)
     assert first.published and all(v == 0 for _, v, _ in first.audit)
+    assert set(first.reports) == {"evaluation", "feature_info", "centroids", "cluster_profile", "category_mix"}
+    assert first.reports["cluster_profile"].count() == 2
     repeated = unique.unionByName(unique)
     second = gold.run_gold(spark, repeated, warehouse, f"{work}/r2", model=model, k=2)
     assert not second.published
