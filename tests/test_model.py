@@ -179,3 +179,13 @@ def test_silver_gate_failure_publishes_nothing(spark, work):
     with pytest.raises(checks.GateFailed) as err:
         checks.enforce(report)
     assert err.value.check == "split_is_complete"
+
+
+def test_search_over_k_reports_valid_models(spark, data_dir, work):
+    clean = gold.clean_of(spark, f"{data_dir}/sf0.001")
+    rows = kmeans.search_k(clean, work, ks=range(2, 5))
+    assert [r[0] for r in rows] == [2, 3, 4]
+    for k, db, msd, total, smallest in rows:
+        assert db is not None and db >= 0 and msd is not None and msd >= 0
+        assert smallest > 0, f"k={k} left a cluster empty"
+        assert total == pytest.approx(msd * clean.count())
