@@ -551,6 +551,65 @@ SELECT CAST(best.cluster_id AS BIGINT) AS old_cluster_id, CAST(best2.cluster_id
 )
 
 
+def _differs(a: str, b: str, cols: list[str]) -> str:
+    return " OR ".join(f"{a}.{c} IS DISTINCT FROM {b}.{c}" for c in cols)
+
+
+_CLEAN_LIST = _CLEAN_COLS.split(", ")
+_REJ_LIST = _RAW_COLS.split(", ") + ["signup_date_was_missing", "is_returned_was_missing"]
+
+# The thirteen Silver assertions over the split of the raw feed.
+SILVER_ASSERTIONS_REPORT = _with(
+    f""", d AS (
+  SELECT transaction_id_norm AS transaction_id, customer_id_norm AS customer_id,
+    coalesce(signup_date_typed, purchase_date_typed) AS signup_date, purchase_date_typed AS purchase_date,
+    amount_typed AS amount, item_category_norm AS item_category, coalesce(is_returned_typed, false) AS is_returned,
+    CAST(date_diff('day', coalesce(signup_date_typed, purchase_date_typed), purchase_date_typed) AS BIGINT)
+      AS days_to_first_purchase, signup_date_was_missing, is_returned_was_missing FROM t),
+rn AS (SELECT CASE WHEN trim(transaction_id, {_WS}) NOT IN ('', 'NULL') THEN trim(transaction_id, {_WS}) END AS k FROM r),
+outs AS (SELECT transaction_id AS k FROM c UNION SELECT k FROM rn),
+checks AS (
+  SELECT 1 AS o, 'clean_schema' AS "check", CAST(0 AS BIGINT) AS violations
+  UNION ALL SELECT 2, 'rejected_schema', 0
+  UNION ALL SELECT 3, 'clean_not_null', count(*) FILTER (WHERE transaction_id IS NULL OR customer_id IS NULL
+    OR signup_date IS NULL OR purchase_date IS NULL OR amount IS NULL OR item_category IS NULL OR is_returned IS NULL
+    OR days_to_first_purchase IS NULL OR signup_date_was_missing IS NULL OR is_returned_was_missing IS NULL) FROM c
+  UNION ALL SELECT 4, 'clean_rules', count(*) FILTER (WHERE amount <= 0 OR signup_date > purchase_date
+    OR days_to_first_purchase IS DISTINCT FROM date_diff('day', signup_date, purchase_date)
+    OR days_to_first_purchase < 0) FROM c
+  UNION ALL SELECT 5, 'clean_unique_ids', count(*) - count(DISTINCT transaction_id) FROM c
+  UNION ALL SELECT 6, 'rejected_unique_ids', count(transaction_id) - count(DISTINCT transaction_id) FROM r
+  UNION ALL SELECT 7, 'row_counts', abs((SELECT count(*) FROM txn_raw) - (SELECT count(*) FROM c) - (SELECT count(*) FROM r))
+  UNION ALL SELECT 8, 'ids_disjoint', count(*) FROM (SELECT DISTINCT transaction_id FROM c
+    INTERSECT SELECT k FROM rn WHERE k IS NOT NULL)
+  UNION ALL SELECT 9, 'ids_lost', count(*) FROM (SELECT transaction_id_norm FROM t EXCEPT SELECT k FROM outs)
+  UNION ALL SELECT 10, 'ids_invented', count(*) FROM (SELECT k FROM outs EXCEPT SELECT transaction_id_norm FROM t)
+  UNION ALL SELECT 11, 'reasons_populated', count(*) FILTER (WHERE len(rejection_reasons) = 0
+    OR list_contains(list_transform(rejection_reasons, lambda x: x IS NULL), true)) FROM r
+  UNION ALL SELECT 12, 'clean_lineage', count(*) FROM c JOIN d ON c.transaction_id = d.transaction_id
+    WHERE {_differs('c', 'd', _CLEAN_LIST)}
+  UNION ALL SELECT 13, 'rejected_lineage', count(*) FROM r JOIN t ON r.transaction_id = t.transaction_id
+    WHERE {_differs('r', 't', _REJ_LIST)})
+SELECT "check", CAST(violations AS BIGINT) AS violations, violations = 0 AS passed FROM checks"""
+)
+
+# The five Gold gate checks over the clean snapshot and its scores.
+GOLD_PUBLISH_GATE = (
+    _SCORED
+    + f""", g AS (SELECT rows.*, best.cluster_id FROM rows JOIN best USING (rid)),
+sd AS (SELECT DISTINCT {_CLEAN_COLS} FROM c), gd AS (SELECT DISTINCT {_CLEAN_COLS} FROM g),
+checks AS (
+  SELECT 'valid_features' AS "check", count(*) FILTER (WHERE amount IS NULL OR item_category IS NULL OR amount <= 0)
+    AS violations FROM c
+  UNION ALL SELECT 'row_count', abs((SELECT count(*) FROM g) - (SELECT count(*) FROM c))
+  UNION ALL SELECT 'gold_not_null', count(*) FILTER (WHERE cluster_id IS NULL OR transaction_id IS NULL) FROM g
+  UNION ALL SELECT 'gold_unique_ids', count(*) - count(DISTINCT transaction_id) FROM g
+  UNION ALL SELECT 'rows_equal', (SELECT count(*) FROM (SELECT * FROM sd EXCEPT SELECT * FROM gd))
+    + (SELECT count(*) FROM (SELECT * FROM gd EXCEPT SELECT * FROM sd)))
+SELECT "check", CAST(violations AS BIGINT) AS violations, violations = 0 AS passed FROM checks"""
+)
+
+
 # Appending in arrival order keeps only the first delivery of each content.
 BRONZE_INCREMENTAL_APPEND = f"""WITH loaded AS ({BRONZE_LOAD_FILES}),
 firsts AS (
@@ -600,4 +659,6 @@ ORACLES = {
     "bronze_load_files": BRONZE_LOAD_FILES,
     "gold_rescore": GOLD_RESCORE,
     "bronze_incremental_append": BRONZE_INCREMENTAL_APPEND,
+    "silver_assertions_report": SILVER_ASSERTIONS_REPORT,
+    "gold_publish_gate": GOLD_PUBLISH_GATE,
 }
