@@ -610,6 +610,56 @@ SELECT "check", CAST(violations AS BIGINT) AS violations, violations = 0 AS pass
 )
 
 
+# Structure and use of the stored model.
+MODEL_CHECK = (
+    _SCORED
+    + """, used AS (SELECT DISTINCT cluster_id FROM best),
+checks AS (
+  SELECT 'feature_list' AS "check", CASE WHEN
+      (SELECT list_sort(list(DISTINCT feature)) FROM model_centroids) = ['amount', 'item_category']
+      AND (SELECT list_sort(list(DISTINCT input)) FROM model_feature_info) = ['amount', 'item_category']
+    THEN 0 ELSE 1 END AS violations
+  UNION ALL SELECT 'centroid_count', abs(count(DISTINCT centroid_id) - 4) FROM model_centroids
+  UNION ALL SELECT 'centroid_rows', count(*) FROM (SELECT centroid_id FROM model_centroids GROUP BY centroid_id
+    HAVING count(*) FILTER (WHERE feature = 'amount') <> 1 OR count(*) FILTER (WHERE feature = 'item_category') <> 1
+      OR count(*) <> 2)
+  UNION ALL SELECT 'weight_sums', count(*) FILTER (WHERE categorical_value IS NULL
+    OR abs(list_sum(list_transform(categorical_value, lambda w: coalesce(w.value, 0.0))) - 1.0) > 1e-6
+    OR list_contains(list_transform(categorical_value, lambda w: w.value < 0), true))
+    FROM model_centroids WHERE feature = 'item_category'
+  UNION ALL SELECT 'unused_centroids', count(*) FROM (SELECT DISTINCT centroid_id FROM model_centroids
+    WHERE centroid_id NOT IN (SELECT cluster_id FROM used))
+  UNION ALL SELECT 'statistics_valid', CASE WHEN count(*) FILTER (WHERE stddev > 0) > 0 THEN 0 ELSE 1 END
+    FROM model_feature_info WHERE input = 'amount')
+SELECT "check", CAST(violations AS BIGINT) AS violations, violations = 0 AS passed FROM checks"""
+)
+
+# Current clean feature statistics beside the model's stored ones.
+FEATURE_DRIFT = _with(
+    """, cats AS (SELECT DISTINCT w.category AS category FROM model_centroids, unnest(categorical_value) AS u(w)
+  WHERE feature = 'item_category'),
+cur AS (SELECT CAST(min(amount) AS DOUBLE) AS amin, CAST(max(amount) AS DOUBLE) AS amax,
+  CAST(avg(amount) AS DOUBLE) AS amean, stddev_samp(CAST(amount AS DOUBLE)) AS astd,
+  CAST(count(*) FILTER (WHERE amount IS NULL) AS DOUBLE) AS anull,
+  CAST(count(DISTINCT item_category) AS DOUBLE) AS ccount,
+  CAST(count(*) FILTER (WHERE item_category IS NULL) AS DOUBLE) AS cnull,
+  CAST(count(*) FILTER (WHERE item_category IS NOT NULL AND item_category NOT IN (SELECT category FROM cats)) AS DOUBLE)
+    AS unseen FROM c),
+a AS (SELECT * FROM model_feature_info WHERE input = 'amount'),
+ic AS (SELECT * FROM model_feature_info WHERE input = 'item_category'),
+rows AS (
+  SELECT 'amount' AS input, 'min' AS statistic, amin AS current, (SELECT min FROM a) AS trained FROM cur
+  UNION ALL SELECT 'amount', 'max', amax, (SELECT max FROM a) FROM cur
+  UNION ALL SELECT 'amount', 'mean', amean, (SELECT mean FROM a) FROM cur
+  UNION ALL SELECT 'amount', 'stddev', astd, (SELECT stddev FROM a) FROM cur
+  UNION ALL SELECT 'amount', 'null_count', anull, (SELECT CAST(null_count AS DOUBLE) FROM a) FROM cur
+  UNION ALL SELECT 'item_category', 'category_count', ccount, (SELECT CAST(category_count AS DOUBLE) FROM ic) FROM cur
+  UNION ALL SELECT 'item_category', 'null_count', cnull, (SELECT CAST(null_count AS DOUBLE) FROM ic) FROM cur
+  UNION ALL SELECT 'item_category', 'unseen_category_rows', unseen, 0.0 FROM cur)
+SELECT input, statistic, current, trained, current - trained AS difference FROM rows"""
+)
+
+
 # Appending in arrival order keeps only the first delivery of each content.
 BRONZE_INCREMENTAL_APPEND = f"""WITH loaded AS ({BRONZE_LOAD_FILES}),
 firsts AS (
@@ -661,4 +711,6 @@ ORACLES = {
     "bronze_incremental_append": BRONZE_INCREMENTAL_APPEND,
     "silver_assertions_report": SILVER_ASSERTIONS_REPORT,
     "gold_publish_gate": GOLD_PUBLISH_GATE,
+    "model_check": MODEL_CHECK,
+    "feature_drift": FEATURE_DRIFT,
 }
