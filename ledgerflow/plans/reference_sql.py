@@ -660,6 +660,50 @@ SELECT input, statistic, current, trained, current - trained AS difference FROM
 )
 
 
+NEAREST_CENTROIDS = (
+    _SCORED
+    + f""", ranked AS (SELECT rid, list(struct_pack(centroid_id := CAST(centroid_id AS BIGINT), distance := distance)
+    ORDER BY distance, centroid_id) AS all_d FROM d GROUP BY rid)
+SELECT {', '.join('rows.' + c for c in _CLEAN_COLS.split(', '))}, CAST(best.cluster_id AS BIGINT) AS centroid_id,
+  ranked.all_d[1:5] AS nearest_centroids_distance
+FROM rows JOIN best USING (rid) JOIN ranked USING (rid)"""
+)
+
+CENTROIDS_REPORT = """WITH s AS (SELECT mean, stddev FROM model_feature_info WHERE input = 'amount'),
+m AS (SELECT centroid_id, feature, numerical_value,
+  CASE WHEN categorical_value IS NULL THEN NULL
+    ELSE list_sort(categorical_value) END AS categorical_value FROM model_centroids)
+SELECT true AS standardized, centroid_id, feature, numerical_value, categorical_value FROM m
+UNION ALL
+SELECT false, centroid_id, feature, numerical_value * s.stddev + s.mean, categorical_value FROM m, s"""
+
+# The twelve Gold assertions; Gold here is the clean rows scored with the
+# published model.
+GOLD_ASSERTIONS_REPORT = (
+    _SCORED
+    + f""", g AS (SELECT rows.*, CAST(best.cluster_id AS BIGINT) AS cluster_id, best.distance AS dist
+    FROM rows JOIN best USING (rid)),
+ids AS (SELECT DISTINCT centroid_id FROM model_centroids),
+per AS (SELECT cluster_id, avg(dist) AS s FROM g GROUP BY cluster_id),
+checks AS (
+  SELECT 1 AS o, 'gold_schema' AS "check", CAST(0 AS BIGINT) AS violations
+  UNION ALL SELECT 2, 'gold_not_null', count(*) FILTER (WHERE cluster_id IS NULL) FROM g
+  UNION ALL SELECT 3, 'row_count', abs((SELECT count(*) FROM g) - (SELECT count(*) FROM c))
+  UNION ALL SELECT 4, 'unique_ids', count(*) - count(DISTINCT transaction_id) FROM g
+  UNION ALL SELECT 5, 'clean_ids_in_gold', count(*) FROM (SELECT transaction_id FROM c EXCEPT SELECT transaction_id FROM g)
+  UNION ALL SELECT 6, 'gold_ids_in_clean', count(*) FROM (SELECT transaction_id FROM g EXCEPT SELECT transaction_id FROM c)
+  UNION ALL SELECT 7, 'keyed_diff', count(*) FROM c JOIN g ON c.transaction_id = g.transaction_id
+    WHERE {_differs('c', 'g', [x for x in _CLEAN_LIST if x != 'transaction_id'])}
+  UNION ALL SELECT 8, 'feature_list', CASE WHEN (SELECT list_sort(list(DISTINCT feature)) FROM model_centroids)
+    = ['amount', 'item_category'] THEN 0 ELSE 1 END
+  UNION ALL SELECT 9, 'centroid_count', abs((SELECT count(*) FROM ids) - 4)
+  UNION ALL SELECT 10, 'unknown_cluster_ids', count(*) FILTER (WHERE cluster_id NOT IN (SELECT centroid_id FROM ids)) FROM g
+  UNION ALL SELECT 11, 'unused_centroids', count(*) FROM ids WHERE centroid_id NOT IN (SELECT cluster_id FROM g)
+  UNION ALL SELECT 12, 'metrics_valid', CASE WHEN (SELECT count(*) FROM per) >= 2 THEN 0 ELSE 1 END)
+SELECT "check", CAST(violations AS BIGINT) AS violations, violations = 0 AS passed FROM checks"""
+)
+
+
 # Appending in arrival order keeps only the first delivery of each content.
 BRONZE_INCREMENTAL_APPEND = f"""WITH loaded AS ({BRONZE_LOAD_FILES}),
 firsts AS (
@@ -713,4 +757,7 @@ ORACLES = {
     "gold_publish_gate": GOLD_PUBLISH_GATE,
     "model_check": MODEL_CHECK,
     "feature_drift": FEATURE_DRIFT,
+    "nearest_centroids": NEAREST_CENTROIDS,
+    "centroids_report": CENTROIDS_REPORT,
+    "gold_assertions_report": GOLD_ASSERTIONS_REPORT,
 }
