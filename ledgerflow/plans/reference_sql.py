@@ -704,6 +704,43 @@ SELECT "check", CAST(violations AS BIGINT) AS violations, violations = 0 AS pass
 )
 
 
+# Streaming and incremental jobs end in the same tables as these batch
+# statements, whatever the micro-batch sizes.
+STREAMING_SILVER_ROUTING = _with(f"SELECT {_CLEAN_COLS}, source_file, ingested_at FROM c")
+
+STREAMING_DAILY_REASON_COUNTS = _with(
+    """SELECT purchase_date_typed AS purchase_day, reason AS rejection_reason, count(*) AS rejected_rows
+FROM (SELECT purchase_date_typed, unnest(rejection_reasons) AS reason FROM v) GROUP BY 1, 2"""
+)
+
+STREAMING_DEDUP_FIRST_SEEN = _with(
+    f"""SELECT transaction_id_norm AS transaction_key, {_RAW_COLS}, ingested_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id_norm ORDER BY ingested_at ASC, {_ORDER_ASC}) AS rn
+  FROM t WHERE transaction_id_norm IS NOT NULL) WHERE rn = 1"""
+)
+
+SILVER_UPSERT_LATEST = _with(
+    f""", latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY transaction_id_norm ORDER BY ingested_at DESC, {_ORDER_DESC}) AS rn
+    FROM v WHERE transaction_id_norm IS NOT NULL) WHERE rn = 1 AND len(rejection_reasons) = 0)
+SELECT transaction_id_norm AS transaction_id, customer_id_norm AS customer_id,
+  coalesce(signup_date_typed, purchase_date_typed) AS signup_date, purchase_date_typed AS purchase_date,
+  amount_typed AS amount, item_category_norm AS item_category, coalesce(is_returned_typed, false) AS is_returned,
+  CAST(date_diff('day', coalesce(signup_date_typed, purchase_date_typed), purchase_date_typed) AS BIGINT)
+    AS days_to_first_purchase, signup_date_was_missing, is_returned_was_missing, ingested_at AS last_ingested_at
+FROM latest"""
+)
+
+SILVER_BY_PURCHASE_MONTH = _with(f"SELECT {_CLEAN_COLS}, strftime(purchase_date, '%Y-%m') AS purchase_month FROM c")
+
+STREAMING_SEGMENT_SCORING = (
+    _SCORED
+    + f"SELECT {', '.join('rows.' + c for c in _CLEAN_COLS.split(', '))}, CAST(best.cluster_id AS BIGINT) AS cluster_id, "
+    "rows.ingested_at FROM rows JOIN best USING (rid)"
+)
+
+
 # Appending in arrival order keeps only the first delivery of each content.
 BRONZE_INCREMENTAL_APPEND = f"""WITH loaded AS ({BRONZE_LOAD_FILES}),
 firsts AS (
@@ -760,4 +797,11 @@ ORACLES = {
     "nearest_centroids": NEAREST_CENTROIDS,
     "centroids_report": CENTROIDS_REPORT,
     "gold_assertions_report": GOLD_ASSERTIONS_REPORT,
+    "streaming_silver_routing": STREAMING_SILVER_ROUTING,
+    "streaming_daily_reason_counts": STREAMING_DAILY_REASON_COUNTS,
+    "streaming_dedup_first_seen": STREAMING_DEDUP_FIRST_SEEN,
+    "streaming_customer_totals": CUSTOMER_SUMMARY,
+    "streaming_segment_scoring": STREAMING_SEGMENT_SCORING,
+    "silver_upsert_latest": SILVER_UPSERT_LATEST,
+    "silver_by_purchase_month": SILVER_BY_PURCHASE_MONTH,
 }
