@@ -741,6 +741,25 @@ STREAMING_SEGMENT_SCORING = (
 )
 
 
+# Gold kept from the upserted clean table: newest clean version per id, scored.
+_LATEST_CLEAN = f"""lc AS (
+  SELECT transaction_id_norm AS transaction_id, customer_id_norm AS customer_id,
+    coalesce(signup_date_typed, purchase_date_typed) AS signup_date, purchase_date_typed AS purchase_date,
+    amount_typed AS amount, item_category_norm AS item_category, coalesce(is_returned_typed, false) AS is_returned,
+    CAST(date_diff('day', coalesce(signup_date_typed, purchase_date_typed), purchase_date_typed) AS BIGINT)
+      AS days_to_first_purchase, signup_date_was_missing, is_returned_was_missing
+  FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id_norm ORDER BY ingested_at DESC, {_ORDER_DESC}) AS rn
+        FROM v WHERE transaction_id_norm IS NOT NULL) WHERE rn = 1 AND len(rejection_reasons) = 0),
+"""
+GOLD_FROM_LATEST = (
+    _SCORED.replace("rows AS (SELECT row_number() OVER () AS rid, c.*,", _LATEST_CLEAN + "rows AS (SELECT row_number() OVER () AS rid, lc.*,", 1)
+    .replace("ELSE (CAST(amount AS DOUBLE) - stats.mean) / stats.stddev END AS z FROM c, stats)",
+             "ELSE (CAST(amount AS DOUBLE) - stats.mean) / stats.stddev END AS z FROM lc, stats)", 1)
+    + f"SELECT {', '.join('rows.' + c for c in _CLEAN_COLS.split(', '))}, CAST(best.cluster_id AS BIGINT) AS cluster_id "
+    "FROM rows JOIN best USING (rid)"
+)
+
+
 # Appending in arrival order keeps only the first delivery of each content.
 BRONZE_INCREMENTAL_APPEND = f"""WITH loaded AS ({BRONZE_LOAD_FILES}),
 firsts AS (
@@ -804,4 +823,5 @@ ORACLES = {
     "streaming_segment_scoring": STREAMING_SEGMENT_SCORING,
     "silver_upsert_latest": SILVER_UPSERT_LATEST,
     "silver_by_purchase_month": SILVER_BY_PURCHASE_MONTH,
+    "gold_from_latest": GOLD_FROM_LATEST,
 }
