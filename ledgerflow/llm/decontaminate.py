@@ -21,14 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.bit_filter import bit_filter, is_set
 from ledgerflow.llm.hashing import U64, mix, multipliers, shingle_sets, shingles, slices
 from ledgerflow.llm.storage import settle
 
 HASHES = 48
 SMALLEST = 4  # items of up to 16 shingles share the first size class
 PERCENT = 75
-#: Size of the two bit filters sent to all tasks (4 MB each), whatever the number of items.
-FILTER_BITS = 25
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -57,31 +56,6 @@ def _item_rows(batches: Batches) -> Batches:
             )
 
 
-def _slot(values: np.ndarray) -> np.ndarray:
-    return (mix(values) >> U64(64 - FILTER_BITS)).astype(np.int64)
-
-
-def _slots(batches: Batches) -> Batches:
-    for batch in batches:
-        values = batch.column("value").to_numpy().view(np.uint64)
-        yield pa.RecordBatch.from_arrays([pa.array(_slot(values))], ["slot"])
-
-
-def _bits(values: DataFrame) -> np.ndarray:
-    """A bit for each value's slot.  At most ``2**FILTER_BITS`` slots exist, so this stays small."""
-    slots = values.select("value").mapInArrow(_slots, "slot long")
-    bytes_ = slots.groupBy(F.shiftright("slot", 3).alias("at")).agg(F.bit_or(F.expr("shiftleft(1, cast(slot % 8 as int))")).alias("bits"))
-    found = bytes_.toPandas()
-    bits = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
-    bits[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.uint8)
-    return bits
-
-
-def _is_set(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
-    slot = _slot(values)
-    return (bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
-
-
 def _search(key_bits, shingle_bits, levels: list[int]) -> Callable[[Batches], Batches]:
     """(doc_id, is_key, value) for all tile keys and shingles that an item may have too."""
 
@@ -90,7 +64,7 @@ def _search(key_bits, shingle_bits, levels: list[int]) -> Callable[[Batches], Ba
         for batch in batches:
             for part in slices(batch.column("text")):
                 ids, text = shingles(part)
-                known = _is_set(shingle_bits.value, ids)
+                known = is_set(shingle_bits.value, ids)
                 # A document that shares no shingle with any item has no candidate.
                 use = np.bincount(text[known], minlength=part.n) > 0
                 ids, text, known = (x[use[text]] for x in (ids, text, known))
@@ -108,7 +82,7 @@ def _search(key_bits, shingle_bits, levels: list[int]) -> Callable[[Batches], Ba
                         heads = np.flatnonzero(np.concatenate([[True], (tile[1:] != tile[:-1]) | (owner[1:] != owner[:-1])]))
                         least, tile, owner = np.minimum.reduceat(least, heads), tile[heads], owner[heads]
                         keys = _keys(least, i, level)
-                        hit = _is_set(key_bits.value, keys)
+                        hit = is_set(key_bits.value, keys)
                         found.append((owner[hit], np.ones(int(hit.sum()), bool), keys[hit]))
                 row, is_key, value = (np.concatenate(x) for x in zip(*found))
                 yield pa.RecordBatch.from_arrays(
@@ -136,7 +110,7 @@ def find_contained(documents: DataFrame, items: DataFrame) -> DataFrame:
     of_item, keys = index.where("not is_key").select("item_id", "value").distinct(), index.where("is_key")
     longest = index.agg(F.max("size")).first()[0] or 1
     levels = list(range(SMALLEST, max(SMALLEST, (longest - 1).bit_length()) + 1))
-    bits = [spark.sparkContext.broadcast(_bits(x)) for x in (keys, of_item)]
+    bits = [spark.sparkContext.broadcast(bit_filter(x)) for x in (keys, of_item)]
     found = settle(documents.select("doc_id", "text").mapInArrow(_search(*bits, levels), "doc_id long, is_key boolean, value long").distinct())
 
     candidates = found.where("is_key").join(keys.select("item_id", "value"), "value").select("doc_id", "item_id").distinct()

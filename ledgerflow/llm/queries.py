@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import byte_pair, decontaminate, line_dedup, near_dedup, page_text, quality_model, quality_rules, secrets, toxicity
+from ledgerflow.llm import byte_pair, decontaminate, line_dedup, near_dedup, page_text, passages, quality_model, quality_rules, secrets, toxicity
 from ledgerflow.llm.storage import settle
 from ledgerflow.workspace import read_table
 
@@ -125,3 +125,9 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page and its length in code points."""
     texts = page_text.extract_page_texts(read_table(spark, tables_dir, "pages"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats earlier text, and a digest of the rest."""
+    found = passages.remove_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
