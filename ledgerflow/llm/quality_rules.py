@@ -173,6 +173,6 @@ def apply_quality_rules(documents: DataFrame) -> DataFrame:
     low, high = F.col("q")[0], F.col("q")[1]
     bands = quartiles.select(F.col("lang").alias("of"), low.alias("low"), high.alias("high"), (REACH * (high - low)).alias("reach"))
     judged = found.join(bands, F.col("lang").eqNullSafe(F.col("of")), "left")
-    reach = F.col("reach") * F.sqrt(1 + STEADY_WORDS / F.col("n_words"))
+    reach = F.col("reach") * F.sqrt(1 + STEADY_WORDS / F.greatest("n_words", F.lit(1)))
     usual = F.col("bits_per_byte").between(F.col("low") - reach, F.col("high") + reach)
     return judged.select("doc_id", *names, "base_failed", "bits_per_byte", (~F.col("base_failed") & usual).alias("kept"))
