@@ -3,7 +3,7 @@
 A model is k centroids over two features: the z-score of ``amount`` and one
 0/1 indicator per item category.  It is stored as two small tables (centroids
 and feature statistics) and held on the driver as a ``SegmentModel``, whose
-size is bounded by k and the number of categories and checked on load.
+size is k times the number of categories.
 
 Scoring is a pure projection: each centroid's distance is a column
 expression with the model's numbers as literals, so prediction runs inside
@@ -29,10 +29,6 @@ from pyspark.sql.types import (
 
 from ledgerflow import feed
 
-# Upper bounds on what a model may hold; loading refuses anything larger.
-MAX_CENTROIDS = 256
-MAX_CATEGORIES = 10_000
-
 WEIGHTS_TYPE = ArrayType(StructType([StructField("category", StringType()), StructField("value", DoubleType())]))
 
 CENTROIDS_SCHEMA = StructType(
@@ -78,6 +74,8 @@ class SegmentModel:
     stddev: float | None
     categories: list[str]
     feature_info: list[tuple] = field(default_factory=list)
+    #: The features its stored centroids name, known or not.
+    features: list[str] = field(default_factory=lambda: [feed.NUMERIC_FEATURE, feed.CATEGORY_FEATURE])
 
     @property
     def k(self) -> int:
@@ -107,20 +105,13 @@ class SegmentModel:
             Centroid(c.centroid_id, centers.get(c.centroid_id, c.center), dict(c.weights))
             for c in self.centroids
         ]
-        return SegmentModel(cents, self.mean, self.stddev, list(self.categories), list(self.feature_info))
-
-
-def _bounded_collect(df: DataFrame, limit: int, what: str) -> list:
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} rows")
-    return rows
+        return SegmentModel(cents, self.mean, self.stddev, list(self.categories), list(self.feature_info), list(self.features))
 
 
 def load_model(centroids: DataFrame, feature_info: DataFrame) -> SegmentModel:
-    """Read a published model from its two tables, refusing oversized ones."""
-    crow = _bounded_collect(centroids.dropDuplicates(), 2 * MAX_CENTROIDS, "model centroid table")
-    irow = _bounded_collect(feature_info, 16, "model feature table")
+    """Read a published model from its two tables."""
+    crow = centroids.dropDuplicates().collect()
+    irow = feature_info.collect()
     by_id: dict[int, Centroid] = {}
     for r in crow:
         c = by_id.setdefault(int(r["centroid_id"]), Centroid(int(r["centroid_id"]), None))
@@ -133,10 +124,8 @@ def load_model(centroids: DataFrame, feature_info: DataFrame) -> SegmentModel:
         if r["input"] == feed.NUMERIC_FEATURE:
             mean, stddev = r["mean"], r["stddev"]
     cats = sorted({cat for c in by_id.values() for cat in c.weights})
-    if len(cats) > MAX_CATEGORIES:
-        raise ValueError("model has too many categories")
     info = [tuple(r[f] for f in FEATURE_INFO_SCHEMA.fieldNames()) for r in irow]
-    return SegmentModel([by_id[i] for i in sorted(by_id)], mean, stddev, cats, info)
+    return SegmentModel([by_id[i] for i in sorted(by_id)], mean, stddev, cats, info, sorted({r["feature"] for r in crow}))
 
 
 def amount_z(model: SegmentModel, amount: Column) -> Column:

@@ -226,7 +226,7 @@ def assertions_report(clean: DataFrame, gold: DataFrame, model: SegmentModel, k:
             ("gold_schema", checks.schema_mismatch(gold.schema, feed.GOLD_SCHEMA)),
             (
                 "feature_list",
-                0 if sorted({feed.NUMERIC_FEATURE} | ({feed.CATEGORY_FEATURE} if model.categories else set())) == sorted(FEATURES) else 1,
+                0 if sorted(model.features) == sorted(FEATURES) else 1,
             ),
             ("centroid_count", abs(len(model_ids) - k)),
         ],

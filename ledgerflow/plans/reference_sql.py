@@ -493,7 +493,7 @@ files AS (
   SELECT file_name, arrived_at, content, ls[1] AS header, ls[2:] AS recs,
     list_position(list_transform(ls[2:], lambda l: NOT regexp_full_match(l, '{_FIELD}(?:,{_FIELD})*')), true)
       AS bad_quote,
-    list_position(list_transform(ls[2:], lambda l: len(regexp_extract_all(l, '(?:^|,)({_FIELD})', 1)) <> 7), true)
+    list_position(list_transform(ls[2:], lambda l: len(regexp_extract_all(',' || l, ',({_FIELD})', 1)) <> 7), true)
       AS bad_count
   FROM lines),
 judged AS (
@@ -524,7 +524,7 @@ BRONZE_LOAD_FILES = (
     _FILES
     + f""", recs AS (
   SELECT file_name, unnest(recs) AS line, unnest(range(1, len(recs) + 1)) AS n FROM judged WHERE reason IS NULL),
-fields AS (SELECT file_name, n, regexp_extract_all(line, '(?:^|,)({_FIELD})', 1) AS fs FROM recs)
+fields AS (SELECT file_name, n, regexp_extract_all(',' || line, ',({_FIELD})', 1) AS fs FROM recs)
 SELECT {', '.join(_unquote(i) + ' AS ' + c for i, c in enumerate(_RAW_COLS.split(', '), start=1))},
   file_name AS source_file, CAST(n AS BIGINT) AS record_number FROM fields"""
 )

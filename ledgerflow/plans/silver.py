@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerflow import feed
 from ledgerflow.operators import checks, cleanse, profile, reconcile
 from ledgerflow.operators.publish import Warehouse
-from ledgerflow.workspace import new_run_dir, read_table, spread, stage, warehouse_dir
+from ledgerflow.workspace import new_run_dir, read_table, stage, warehouse_dir
 
 SILVER = "retail_silver"
 CLEAN_TABLE = "cleaned_transactions"
@@ -24,8 +24,8 @@ REJECTED_TABLE = "rejected_transactions"
 
 
 def raw_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw feed, spread over all cores when it has few splits."""
-    return spread(read_table(spark, tables_dir, "txn_raw"), "transaction_id", "ingested_at")
+    """The raw feed."""
+    return read_table(spark, tables_dir, "txn_raw")
 
 
 def validated_of(spark: SparkSession, tables_dir: str) -> DataFrame:

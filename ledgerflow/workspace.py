@@ -4,15 +4,12 @@ Input tables are Parquet datasets named ``<tables_dir>/<name>.parquet``.
 
 Intermediate files (staged snapshots, published table versions, streaming
 checkpoints) go below the shared folder the cluster names in
-``spark.checkpoint.dir``.  On a local master without that setting a fresh
-folder under the system temp directory is taken instead, so that tests and
-single-machine runs work; on a cluster the setting is required.
+``spark.checkpoint.dir``, or where that is unset below the warehouse folder,
+``spark.sql.warehouse.dir``.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,34 +20,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan with fewer splits than cores over all cores.
-
-    A small input stored as one file with few row groups is read by as many
-    tasks as it has row groups, leaving cores idle during CPU-heavy parsing.
-    Large inputs already have many splits and are returned unchanged.  Rows
-    are hash-partitioned on ``keys``, which keeps a re-run task's output
-    identical.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)
-
-
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for intermediate files, from ``spark.checkpoint.dir``."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir must name a shared folder on a cluster"
-            )
-        path = tempfile.mkdtemp(prefix="ledgerflow-")
-        spark.conf.set("spark.checkpoint.dir", path)
+    """The shared folder for intermediate files, from ``spark.checkpoint.dir`` or below the warehouse."""
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    path = path or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
@@ -75,12 +48,3 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def local_path(path: str) -> str | None:
-    """The local file system path of ``path`` when it is local, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path if os.path.isabs(path) else None

@@ -11,38 +11,41 @@ from pyspark.sql import functions as F
 from ledgerflow import feed
 from ledgerflow.operators import cleanse
 
+# A made-up purchase that passes every rule.
 BASE = {
-    "customer_id": "C1",
-    "signup_date": "2026-01-01",
-    "purchase_date": "2026-01-05",
-    "amount": "10.00",
-    "item_category": "Home",
-    "is_returned": "FALSE",
+    "customer_id": "buyer-77",
+    "signup_date": "2023-11-30",
+    "purchase_date": "2024-02-29",
+    "amount": "48.15",
+    "item_category": "Garden",
+    "is_returned": "false",
 }
 
-# Each case changes one valid row; (changes, expected reasons or None for clean).
-CASES = [
-    ({"is_returned": "TRUE"}, None),
-    ({"signup_date": "NULL"}, None),
-    ({"is_returned": "NULL"}, None),
-    ({"signup_date": "2026-01-05"}, None),
-    ({"amount": "many"}, ["amount_unparseable"]),
-    ({"amount": "0.00"}, ["amount_not_positive"]),
-    ({"amount": "-1.00"}, ["amount_not_positive"]),
-    ({"purchase_date": "bad-date", "amount": "0.00"}, ["purchase_date_unparseable", "amount_not_positive"]),
-    ({"signup_date": "2026-01-06"}, ["signup_date_after_purchase"]),
-    ({"is_returned": "maybe"}, ["is_returned_unparseable"]),
-    ({"item_category": "NULL"}, ["item_category_missing"]),
-    ({"transaction_id": None}, ["transaction_id_missing"]),
-    ({"customer_id": "  "}, ["customer_id_missing"]),
-    ({"purchase_date": "  "}, ["purchase_date_missing"]),
-    ({"amount": ""}, ["amount_missing"]),
-    ({"signup_date": "bad-date"}, ["signup_date_unparseable"]),
-    ({"signup_date": " NULL ", "is_returned": " NULL "}, None),
-    ({"is_returned": "False"}, None),
-    ({"signup_date": " "}, ["signup_date_unparseable"]),
-    ({"is_returned": ""}, ["is_returned_unparseable"]),
-]
+# Rows that several rules judge at once: (changes to BASE, reasons in rule order).
+REJECTED = {
+    "nothing known": ({c: None for c in BASE}, [
+        "customer_id_missing", "purchase_date_missing", "amount_missing", "item_category_missing"]),
+    "all malformed": ({"signup_date": "soon", "purchase_date": "29.02.2024", "amount": "48,15", "is_returned": "no"}, [
+        "purchase_date_unparseable", "amount_unparseable", "signup_date_unparseable", "is_returned_unparseable"]),
+    "late signup, free item": ({"signup_date": "2024-3-1", "amount": "0.0000000004"}, [
+        "amount_not_positive", "signup_date_after_purchase"]),
+    "marker in padding": ({"customer_id": "\tNULL\r\n", "amount": "NULL "}, ["customer_id_missing", "amount_missing"]),
+    "marker in lower case": ({"amount": "null", "is_returned": "null"}, ["amount_unparseable", "is_returned_unparseable"]),
+    "optional texts blank": ({"signup_date": "\t", "is_returned": "\n"}, ["signup_date_unparseable", "is_returned_unparseable"]),
+    "signup unreadable beside unreadable purchase": ({"signup_date": "2024-02-30", "purchase_date": "2023-02-29"}, [
+        "purchase_date_unparseable", "signup_date_unparseable"]),
+}
+
+# Rows that pass: (changes to BASE, some values of the clean row).
+CLEAN = {
+    "as it is": ({}, {"amount": Decimal("48.15"), "days_to_first_purchase": 91, "is_returned": False}),
+    "padded": ({"amount": " 1e2\t", "is_returned": "\tTrUe", "signup_date": "2024-2-28 "},
+               {"amount": Decimal(100), "is_returned": True, "days_to_first_purchase": 1}),
+    "optional texts unknown": ({"signup_date": None, "is_returned": "NULL"}, {
+        "signup_date": dt.date(2024, 2, 29), "signup_date_was_missing": True, "days_to_first_purchase": 0,
+        "is_returned": False, "is_returned_was_missing": True}),
+    "words that look missing": ({"item_category": "null", "customer_id": "\u00a0"}, {"item_category": "null", "customer_id": "\u00a0"}),
+}
 
 
 def raw_frame(spark, rows):
@@ -52,52 +55,26 @@ def raw_frame(spark, rows):
                                  "source_file string, ingested_at timestamp")
 
 
-def case_rows():
-    rows = []
-    for i, (change, _) in enumerate(CASES):
-        row = {"transaction_id": f"T{i:02d}", **BASE}
-        row.update(change)
-        rows.append(row)
-    return rows
-
-
-def test_golden_cases(spark):
-    validated = cleanse.validate(raw_frame(spark, case_rows()))
-    rows = validated.select("transaction_id", "customer_id", "purchase_date", "amount", "signup_date",
-                            "is_returned", "item_category", "rejection_reasons").collect()
-    assert len(rows) == 20
-    by_pos = {}
-    for r in rows:
-        key = (r["transaction_id"], r["customer_id"], r["purchase_date"], r["amount"], r["signup_date"],
-               r["is_returned"], r["item_category"])
-        by_pos[key] = r["rejection_reasons"]
-    for row, (_, expected) in zip(case_rows(), CASES):
-        key = tuple(row.get(c) for c in ("transaction_id", "customer_id", "purchase_date", "amount",
-                                          "signup_date", "is_returned", "item_category"))
-        assert by_pos[key] == (expected or []), row
-
-
-def test_clean_values(spark):
-    clean = cleanse.route_clean(cleanse.validate(raw_frame(spark, case_rows())))
-    rows = {r["transaction_id"]: r for r in clean.collect()}
-    assert set(rows) == {"T00", "T01", "T02", "T03", "T16", "T17"}
-    assert rows["T00"]["days_to_first_purchase"] == 4 and rows["T00"]["is_returned"] is True
-    assert rows["T01"]["signup_date"] == dt.date(2026, 1, 5)
-    assert rows["T01"]["days_to_first_purchase"] == 0 and rows["T01"]["signup_date_was_missing"]
-    assert rows["T02"]["is_returned"] is False and rows["T02"]["is_returned_was_missing"]
-    assert rows["T03"]["days_to_first_purchase"] == 0 and not rows["T03"]["signup_date_was_missing"]
-    assert rows["T16"]["signup_date_was_missing"] and rows["T16"]["is_returned_was_missing"]
-    assert rows["T17"]["is_returned"] is False
-    assert rows["T00"]["amount"] == Decimal("10.000000000")
-    assert [(f.name, f.dataType) for f in clean.schema] == [(f.name, f.dataType) for f in feed.CLEAN_SCHEMA]
+def case_rows(cases):
+    return [{"transaction_id": name, **BASE, **changes} for name, (changes, _) in cases.items()]
 
 
-def test_rejected_keep_raw_text(spark):
-    rejected = cleanse.route_rejected(cleanse.validate(raw_frame(spark, case_rows())))
-    rows = rejected.collect()
-    assert len(rows) == 14
-    blank_customer = [r for r in rows if r["customer_id"] == "  "]
-    assert blank_customer and blank_customer[0]["rejection_reasons"] == ["customer_id_missing"]
+def test_rejected_rows_keep_their_texts_and_list_all_reasons(spark):
+    validated = cleanse.validate(raw_frame(spark, case_rows(REJECTED | CLEAN) + [{**BASE, "transaction_id": " "}]))
+    found = {r["transaction_id"]: r for r in cleanse.route_rejected(validated).collect()}
+    assert found.pop(" ")["rejection_reasons"] == ["transaction_id_missing"]
+    assert {name: r["rejection_reasons"] for name, r in found.items()} == {name: reasons for name, (_, reasons) in REJECTED.items()}
+    for row in case_rows(REJECTED):
+        assert found[row["transaction_id"]].asDict().items() >= row.items()
+
+
+def test_clean_rows_are_typed_and_defaulted(spark):
+    clean = cleanse.route_clean(cleanse.validate(raw_frame(spark, case_rows(REJECTED | CLEAN))))
+    found = {r["transaction_id"]: r.asDict() for r in clean.collect()}
+    assert set(found) == set(CLEAN)
+    for name, (_, values) in CLEAN.items():
+        assert found[name].items() >= values.items(), name
+    assert [(f.name, f.dataType) for f in clean.schema] == [(f.name, f.dataType) for f in feed.CLEAN_SCHEMA]
 
 
 @pytest.mark.parametrize(
@@ -157,7 +134,7 @@ def test_sql_null_optional_is_defaulted(spark):
     df = raw_frame(spark, [{"transaction_id": "T", **BASE, "signup_date": None, "is_returned": None}])
     row = cleanse.route_clean(cleanse.validate(df)).first()
     assert row["signup_date_was_missing"] and row["is_returned_was_missing"]
-    assert row["signup_date"] == dt.date(2026, 1, 5)
+    assert row["signup_date"] == dt.date(2024, 2, 29)
 
 
 def test_padded_id_is_trimmed(spark):

@@ -189,3 +189,19 @@ def test_search_over_k_reports_valid_models(spark, data_dir, work):
         assert db is not None and db >= 0 and msd is not None and msd >= 0
         assert smallest > 0, f"k={k} left a cluster empty"
         assert total == pytest.approx(msd * clean.count())
+
+
+def test_training_statistics_of_very_large_amounts(spark, work):
+    amounts = [Decimal("1e28"), Decimal("0.000000001"), Decimal("123456789012.5")]
+    clean = spark.createDataFrame([(a, "Toys") for a in amounts for _ in range(3)], "amount decimal(38,9), item_category string")
+    found = kmeans.Encoding(kmeans.weighted_vectors(clean, f"{work}/v"))
+    values = np.array([float(a) for a in amounts] * 3)
+    assert found.mean == pytest.approx(values.mean()) and found.stddev == pytest.approx(values.std(ddof=1))
+    _, sizes = kmeans.deterministic_train(clean, work, k=2, rounds=2)
+    assert sorted(sizes.values()) == [3, 6]
+
+
+def test_training_refuses_a_model_with_an_empty_cluster(spark, work):
+    clean = spark.createDataFrame([(Decimal(1), "Toys")] * 5, "amount decimal(38,9), item_category string")
+    with pytest.raises(ValueError, match="all 3 clusters"):
+        kmeans.train(clean, work, k=3, attempts=2)
