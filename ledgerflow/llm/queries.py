@@ -77,8 +77,7 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that score under 0.7 for toxicity."""
-    scores = toxicity.score_toxicity(docs, toxicity_model(docs, read_table(spark, tables_dir, "labels")))
-    return docs.join(scores.where("score >= 0.7"), "doc_id", "left_anti")
+    return toxicity.drop_toxic(docs, toxicity_model(docs, read_table(spark, tables_dir, "labels")), 0.7)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -141,6 +141,24 @@ def train_toxicity(positives: DataFrame, unlabelled: DataFrame, prior: float) ->
     return ToxicityModel(weights, bias)
 
 
+def _scores(part: Slice, model: ToxicityModel) -> np.ndarray:
+    text, slot = _sequences(part, model.weights != 0)
+    z = np.bincount(text, weights=model.weights[slot], minlength=part.n) + model.bias
+    return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+
+
+def drop_toxic(documents: DataFrame, model: ToxicityModel, limit: float) -> DataFrame:
+    """The documents that score under ``limit``, with all their columns."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.column("text")):
+                yield batch.slice(part.first, part.n).filter(pa.array(_scores(part, shared.value) < limit))
+
+    return documents.mapInArrow(run, documents.schema)
+
+
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Score every whole text: (doc_id, score), 0 to 1, higher for likelier toxic.
 
@@ -149,12 +167,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, bias = shared.value.weights, shared.value.bias
-        chosen = weights != 0
         for batch in batches:
             for part in slices(batch.column("text")):
-                text, slot = _sequences(part, chosen)
-                z = np.bincount(text, weights=weights[slot], minlength=part.n) + bias
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(part.first, part.n), pa.array(1 / (1 + np.exp(-np.clip(z, -30, 30))))], ["doc_id", "score"])
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(part.first, part.n), pa.array(_scores(part, shared.value))], ["doc_id", "score"])
 
     return documents.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
