@@ -16,12 +16,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.bit_filter import bit_filter, is_set
 from ledgerflow.llm.hashing import U64, Slice, mix, slices
-from ledgerflow.llm.storage import settle
 
 LENGTH = 100
 SEED = 32
@@ -127,11 +127,15 @@ def _repeated(bits) -> Callable[[Batches], Batches]:
 
 
 def _later(batches: Batches) -> Batches:
-    """Compare stretches that come sorted by key, all of a key together."""
+    """Compare stretches that come sorted by key, all of a key together; those without text pass."""
     held: list[pa.Table] = []
     size = 0
     for batch in batches:
-        table = pa.Table.from_batches([batch])
+        told = pc.is_null(batch.column("text"))
+        yield batch.filter(told)
+        table = pa.Table.from_batches([batch.filter(pc.invert(told))])
+        if not len(table):
+            continue
         if size >= AT_ONCE * 4:
             # The batch may go on with the last key, which then stays with it.
             key = table.column("key").to_numpy()
@@ -175,9 +179,8 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", "text")
     keys = texts.mapInArrow(_keys, "value long, n long").groupBy("value").agg(F.sum("n").alias("n")).where("n > 1")
     bits = documents.sparkSession.sparkContext.broadcast(bit_filter(keys))
-    own = settle(texts.mapInArrow(_repeated(bits), _STRETCH))
-    firsts = own.where("text is not null").repartition("key").sortWithinPartitions("key")
-    return own.unionByName(firsts.mapInArrow(_later, _STRETCH)).where("text is null").select("doc_id", "start", F.col("key").alias("last"))
+    own = texts.mapInArrow(_repeated(bits), _STRETCH).repartition("key").sortWithinPartitions("key")
+    return own.mapInArrow(_later, _STRETCH).where("text is null").select("doc_id", "start", F.col("key").alias("last"))
 
 
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
