@@ -273,3 +273,29 @@ def one_sided_rows(a: DataFrame, b: DataFrame) -> DataFrame:
         .filter(F.col("in_a") != F.col("in_b"))
         .select(F.when(F.col("in_a") == 1, F.lit("left")).otherwise(F.lit("right")).alias("side"), "row.*")
     )
+
+
+def differing_rows(rows: DataFrame, reference: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """The ``rows`` that differ in ``columns`` from some ``reference`` row of the same key.
+
+    Adds ``differing_columns`` (in the order given), ``reference_rows`` with the
+    key and how many of these are ``equal_rows``.  NULL equals NULL.  Rows are
+    compared with the range of each column per key, so a key that repeats on
+    both sides adds no pairs.
+    """
+    ranges = [f(c).alias(f"{f.__name__}_{c}") for c in columns for f in (F.min, F.max, F.count)]
+    per_key = reference.groupBy(key).agg(F.count(F.lit(1)).alias("reference_rows"), *ranges)
+    copies = reference.groupBy(*[F.col(c).alias(f"same_{c}") for c in [key, *columns]]).agg(F.count(F.lit(1)).alias("equal_rows"))
+    found = rows.join(per_key, key)
+    equal = F.lit(True)
+    for c in [key, *columns]:
+        equal = equal & F.col(c).eqNullSafe(F.col(f"same_{c}"))
+    agrees = lambda c: F.when(F.col(c).isNull(), F.col(f"count_{c}") == 0).otherwise(
+        (F.col(f"count_{c}") == F.col("reference_rows")) & (F.col(f"min_{c}") == F.col(c)) & (F.col(f"max_{c}") == F.col(c)))
+    differing = F.array_compact(F.array(*[F.when(~F.coalesce(agrees(c), F.lit(False)), F.lit(c)) for c in columns]))
+    return (
+        found.withColumn("differing_columns", differing)
+        .filter(F.size("differing_columns") > 0)
+        .join(copies, equal, "left")
+        .select(*rows.columns, "differing_columns", "reference_rows", F.coalesce("equal_rows", F.lit(0)).alias("equal_rows"))
+    )

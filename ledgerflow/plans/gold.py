@@ -608,3 +608,19 @@ def rows_equal(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = published_model(spark, tables_dir)
     snapshot = stage(clean_of(spark, tables_dir), f"{new_run_dir(spark, 'rows-equal')}/snapshot")
     return reconcile.one_sided_rows(snapshot.select(*feed.CLEAN_NAMES), segments(snapshot, model).select(*feed.CLEAN_NAMES))
+
+
+def silver_rows_equal_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct rows that a branch's clean table or its segmented table has alone."""
+    clean = read_table(spark, tables_dir, "branch_clean").select(*feed.CLEAN_NAMES)
+    gold = read_table(spark, tables_dir, "branch_segments").select(*feed.CLEAN_NAMES)
+    side = F.when(F.col("side") == "left", F.lit("silver")).otherwise(F.lit("gold"))
+    return reconcile.one_sided_rows(clean, gold).select(side.alias("side"), *feed.CLEAN_NAMES)
+
+
+def keyed_diff_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A branch's segmented rows that differ from a clean row of the same transaction, with the columns."""
+    clean, gold = (read_table(spark, tables_dir, t) for t in ("branch_clean", "branch_segments"))
+    others = [c for c in feed.CLEAN_NAMES if c != feed.KEY]
+    found = reconcile.differing_rows(gold.select(*feed.CLEAN_NAMES, "cluster_id"), clean, feed.KEY, others)
+    return found.withColumnsRenamed({"reference_rows": "silver_rows", "equal_rows": "equal_silver_rows"})

@@ -11,6 +11,8 @@ statement here.
 
 from __future__ import annotations
 
+from ledgerflow import feed
+
 # Characters trimmed from feed texts: space, tab, CR, LF.
 _WS = "(' ' || chr(9) || chr(13) || chr(10))"
 _DATE = "'[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}'"
@@ -769,6 +771,25 @@ firsts AS (
     FROM feed_files) WHERE rn = 1)
 SELECT loaded.*, firsts.arrived_at AS loaded_at FROM loaded JOIN firsts ON loaded.source_file = firsts.file_name"""
 
+_CLEAN = ", ".join(feed.CLEAN_NAMES)
+
+SILVER_ROWS_EQUAL_ROWS = f"""
+SELECT 'silver' AS side, * FROM (SELECT {_CLEAN} FROM branch_clean EXCEPT SELECT {_CLEAN} FROM branch_segments)
+UNION ALL
+SELECT 'gold', * FROM (SELECT {_CLEAN} FROM branch_segments EXCEPT SELECT {_CLEAN} FROM branch_clean)
+"""
+
+_OTHERS = [c for c in feed.CLEAN_NAMES if c != feed.KEY]
+
+KEYED_DIFF_ROWS = f"""
+WITH g AS (SELECT row_number() OVER () AS r, * FROM branch_segments),
+pairs AS (
+  SELECT g.r, list_filter([{", ".join(f"CASE WHEN bool_or(g.{c} IS DISTINCT FROM s.{c}) THEN '{c}' END" for c in _OTHERS)}], lambda c: c IS NOT NULL) AS differing_columns,
+    count(*) AS silver_rows, count(*) FILTER (WHERE {" AND ".join(f"g.{c} IS NOT DISTINCT FROM s.{c}" for c in _OTHERS)}) AS equal_silver_rows
+  FROM g JOIN branch_clean s USING (transaction_id) GROUP BY g.r)
+SELECT {_CLEAN}, cluster_id, differing_columns, silver_rows, equal_silver_rows FROM g JOIN pairs USING (r) WHERE len(differing_columns) > 0
+"""
+
 ORACLES = {
     "normalized_feed": NORMALIZED_FEED,
     "typed_feed": TYPED_FEED,
@@ -824,4 +845,6 @@ ORACLES = {
     "silver_upsert_latest": SILVER_UPSERT_LATEST,
     "silver_by_purchase_month": SILVER_BY_PURCHASE_MONTH,
     "gold_from_latest": GOLD_FROM_LATEST,
+    "silver_rows_equal_rows": SILVER_ROWS_EQUAL_ROWS,
+    "keyed_diff_rows": KEYED_DIFF_ROWS,
 }
