@@ -23,7 +23,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate files, from ``spark.checkpoint.dir`` or below the warehouse."""
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    path = path or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
+    path = path or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/ledgerflow-work"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
