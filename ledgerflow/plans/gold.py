@@ -10,14 +10,15 @@ clean rows plus the aggregations of its checks.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerflow import feed
-from ledgerflow.operators import checks, cleanse, kmeans, profile, reconcile
+from ledgerflow.operators import checks, cleanse, customers, kmeans, profile, reconcile
 from ledgerflow.operators import model as mdl
 from ledgerflow.operators.model import SegmentModel
 from ledgerflow.operators.publish import Warehouse
@@ -276,20 +277,26 @@ def run_gold(
         model.feature_info = [tuple(r) for r in kmeans.feature_info(snapshot).collect()]
     else:
         checks.enforce(checks.report(snapshot, [("valid_features", feature_violations())]))
-    gold = segments(snapshot, model)
-    gate = [tuple(r) for r in publish_gate(snapshot, gold).collect()]
-    failed = [g for g in gate if g[1] != 0]
-    if failed:
-        log.warning("gold publication refused: check %s failed with %s violations", failed[0][0], failed[0][1])
-        return GoldRun(snapshot, gold, model, gate, False, None)
-    published = warehouse.publish_all(
-        [
-            (model.centroids_frame(spark), GOLD, CENTROIDS_TABLE, "Segment model centroids", None),
-            (model.feature_info_frame(spark), GOLD, FEATURE_INFO_TABLE, "Segment model training statistics", None),
-            (gold, GOLD, GOLD_TABLE, "Clean purchases with their segment", feed.GOLD_DESCRIPTIONS),
-        ]
-    )
-    gold_table = published[2]
+    gate, written = [], []
+
+    def check(_centroids: DataFrame, _info: DataFrame, gold: DataFrame) -> None:
+        report = publish_gate(snapshot, gold).collect()
+        written.append(gold)
+        gate.extend(tuple(r) for r in report)
+        checks.enforce(spark.createDataFrame(report, checks.REPORT_DDL))
+
+    try:
+        *_, gold_table = warehouse.publish_all(
+            [
+                (model.centroids_frame(spark), GOLD, CENTROIDS_TABLE, "Segment model centroids", None),
+                (model.feature_info_frame(spark), GOLD, FEATURE_INFO_TABLE, "Segment model training statistics", None),
+                (segments(snapshot, model), GOLD, GOLD_TABLE, "Clean purchases with their segment", feed.GOLD_DESCRIPTIONS),
+            ],
+            check,
+        )
+    except checks.GateFailed as refusal:
+        log.warning("gold publication refused: %s", refusal)
+        return GoldRun(snapshot, written[0], model, gate, False, None)
     audit = [tuple(r) for r in assertions_report(snapshot, gold_table, model, k).collect()]
     reports = {
         "evaluation": mdl.evaluate(snapshot, model),
@@ -419,17 +426,22 @@ def customer_dominant_cluster(spark: SparkSession, tables_dir: str) -> DataFrame
     return dominant_cluster_of(given_segments(spark, tables_dir))
 
 
+def _staged(spark: SparkSession, tables_dir: str, job: str) -> tuple[DataFrame, DataFrame, SegmentModel]:
+    """The clean rows and their segments by the published model, both written and read back, and the model."""
+    work, model = new_run_dir(spark, job), published_model(spark, tables_dir)
+    snapshot = stage(clean_of(spark, tables_dir), f"{work}/snapshot")
+    return snapshot, stage(segments(snapshot, model), f"{work}/gold"), model
+
+
 def gold_publish_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five Gold gate checks over a staged snapshot and its scores."""
-    snapshot = stage(clean_of(spark, tables_dir), f"{new_run_dir(spark, 'gold-gate')}/snapshot")
-    return publish_gate(snapshot, segments(snapshot, published_model(spark, tables_dir)))
+    snapshot, gold, _ = _staged(spark, tables_dir, "gold-gate")
+    return publish_gate(snapshot, gold)
 
 
 def gold_assertions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twelve Gold assertions over the scored rows and the model."""
-    model = published_model(spark, tables_dir)
-    snapshot = stage(clean_of(spark, tables_dir), f"{new_run_dir(spark, 'gold-audit')}/snapshot")
-    return assertions_report(snapshot, segments(snapshot, model), model)
+    return assertions_report(*_staged(spark, tables_dir, "gold-audit"))
 
 
 def model_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -492,6 +504,27 @@ def rescore_moves(clean: DataFrame, old: SegmentModel, new: SegmentModel) -> Dat
     return scored.groupBy("old_cluster_id", "new_cluster_id").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def keep_ids(model: SegmentModel, moves: DataFrame) -> SegmentModel:
+    """Renumber the centroids so that as many rows as possible keep their old id.
+
+    ``moves`` counts the rows per old and new id, at most k * k rows.
+    """
+    rows = {(r["new_cluster_id"], r["old_cluster_id"]): r["rows"] for r in moves.collect()}
+    ids = [c.centroid_id for c in model.centroids]
+    best = max(permutations(ids), key=lambda order: sum(rows.get(pair, 0) for pair in zip(ids, order)))
+    renamed = [replace(c, centroid_id=i) for c, i in zip(model.centroids, best)]
+    return replace(model, centroids=sorted(renamed, key=lambda c: c.centroid_id))
+
+
+def gold_retrain_stable_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retrain the model, keep the published cluster ids as far as possible, and rescore and publish Gold."""
+    previous = published_model(spark, tables_dir)
+    snapshot, model = _train(spark, tables_dir, "retrain", previous)
+    run = run_gold(spark, snapshot, Warehouse(spark, warehouse_dir(spark)), new_run_dir(spark, "gold"), model=model)
+    scored = mdl.assign(run.gold, previous, "previous_cluster_id")
+    return scored.select(*feed.CLEAN_NAMES, "previous_cluster_id", "cluster_id")
+
+
 def gold_rescore(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cluster moves after swapping the amount centres of centroids 1 and 2.
 
@@ -539,11 +572,14 @@ def feature_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kmeans.encode(clean, kmeans.Encoding(kmeans.weighted_vectors(clean, f"{work}/vectors")))
 
 
-def _train(spark: SparkSession, tables_dir: str, job: str) -> tuple[DataFrame, SegmentModel]:
+def _train(spark: SparkSession, tables_dir: str, job: str, previous: SegmentModel | None = None) -> tuple[DataFrame, SegmentModel]:
+    """Train on the clean rows and store the model, with the ids of ``previous`` as far as they fit."""
     work = new_run_dir(spark, job)
     snapshot = stage(clean_of(spark, tables_dir).select(*feed.CLEAN_NAMES), f"{work}/snapshot")
     checks.enforce(input_guard(snapshot))
     model = kmeans.train(snapshot, work)
+    if previous:
+        model = keep_ids(model, rescore_moves(snapshot, previous, model))
     model.feature_info = [tuple(r) for r in kmeans.feature_info(snapshot).collect()]
     stage(model.centroids_frame(spark), f"{work}/model/centroids")
     stage(model.feature_info_frame(spark), f"{work}/model/feature_info")
@@ -593,11 +629,10 @@ def keyed_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     Gold is the clean snapshot scored with the published model, so only ids
     sent several times with different contents appear.
     """
-    model = published_model(spark, tables_dir)
-    snapshot = stage(clean_of(spark, tables_dir), f"{new_run_dir(spark, 'keyed-diff')}/snapshot")
+    snapshot, gold, _ = _staged(spark, tables_dir, "keyed-diff")
     key = F.col(feed.KEY)
     others = [c for c in feed.CLEAN_NAMES if c != feed.KEY]
-    return reconcile.pair_mismatches(snapshot, segments(snapshot, model), key, key, others).select(
+    return reconcile.pair_mismatches(snapshot, gold, key, key, others).select(
         F.col("k").alias(feed.KEY), "column_name", "mismatched_pairs"
     )
 
@@ -605,9 +640,8 @@ def keyed_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rows_equal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct ten-column rows found on only one side of the clean snapshot
     and the scored Gold rows without ``cluster_id``, with the side."""
-    model = published_model(spark, tables_dir)
-    snapshot = stage(clean_of(spark, tables_dir), f"{new_run_dir(spark, 'rows-equal')}/snapshot")
-    return reconcile.one_sided_rows(snapshot.select(*feed.CLEAN_NAMES), segments(snapshot, model).select(*feed.CLEAN_NAMES))
+    snapshot, gold, _ = _staged(spark, tables_dir, "rows-equal")
+    return reconcile.one_sided_rows(snapshot.select(*feed.CLEAN_NAMES), gold.select(*feed.CLEAN_NAMES))
 
 
 def silver_rows_equal_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -624,3 +658,8 @@ def keyed_diff_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     others = [c for c in feed.CLEAN_NAMES if c != feed.KEY]
     found = reconcile.differing_rows(gold.select(*feed.CLEAN_NAMES, "cluster_id"), clean, feed.KEY, others)
     return found.withColumnsRenamed({"reference_rows": "silver_rows", "equal_rows": "equal_silver_rows"})
+
+
+def customer_segment_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segments of buyers by their average purchase and mix of categories."""
+    return customers.segment_customers(clean_of(spark, tables_dir), new_run_dir(spark, "customers"), K)

@@ -790,7 +790,44 @@ pairs AS (
 SELECT {_CLEAN}, cluster_id, differing_columns, silver_rows, equal_silver_rows FROM g JOIN pairs USING (r) WHERE len(differing_columns) > 0
 """
 
+TRANSACTION_HISTORY = _with(
+    f""", o AS (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id_norm ORDER BY ingested_at, {_ORDER_ASC}) AS n
+  FROM v WHERE transaction_id_norm IS NOT NULL),
+s AS (SELECT *, row(customer_id, signup_date, purchase_date, amount, item_category, is_returned) AS x FROM o),
+m AS (SELECT b.*, CASE WHEN a.n IS NOT NULL AND a.x IS NOT DISTINCT FROM b.x THEN 0 ELSE 1 END AS starts
+      FROM s b LEFT JOIN s a ON a.transaction_id_norm = b.transaction_id_norm AND a.n = b.n - 1),
+w AS (SELECT *, sum(starts) OVER (PARTITION BY transaction_id_norm ORDER BY n) AS version FROM m),
+g AS (SELECT transaction_id_norm AS transaction_id, CAST(version AS BIGINT) AS version, arg_min(x, n) AS x,
+        min(ingested_at) AS valid_from, count(*) AS received_rows, arg_min(rejection_reasons, n) AS rejection_reasons
+      FROM w GROUP BY ALL)
+SELECT transaction_id, version, x[1], x[2], x[3], x[4], x[5], x[6], valid_from,
+  lead(valid_from) OVER (PARTITION BY transaction_id ORDER BY version) AS valid_to, received_rows, rejection_reasons FROM g"""
+)
+
+MONTHLY_SALES_REPORT = f"""WITH l AS ({SILVER_UPSERT_LATEST}),
+t AS (
+  SELECT date_trunc('month', purchase_date) AS m, item_category, count(*) AS transactions, count(DISTINCT customer_id) AS customers,
+    sum(amount) AS sales, coalesce(sum(amount) FILTER (WHERE is_returned), 0) AS returned
+  FROM l GROUP BY GROUPING SETS ((m, item_category), (m)))
+SELECT strftime(t.m, '%Y-%m') AS purchase_month, t.item_category, t.transactions, t.customers, t.sales, t.returned, t.sales - p.sales AS sales_change,
+  (SELECT min(purchase_date) FROM l) <= t.m AND (SELECT max(purchase_date) FROM l) >= last_day(t.m) AS month_is_complete
+FROM t LEFT JOIN t p ON p.m = t.m - INTERVAL 1 MONTH AND p.item_category IS NOT DISTINCT FROM t.item_category"""
+
+CATEGORY_SPELLINGS = _with(
+    r""", d AS (SELECT item_category, count(*) AS clean_rows,
+  trim(regexp_replace(lower(nfc_normalize(item_category)), '[\x{9}-\x{d}\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+', ' ', 'g'), ' ') AS same
+  FROM c GROUP BY item_category)
+SELECT item_category, clean_rows, first_value(item_category) OVER (PARTITION BY same ORDER BY clean_rows DESC, item_category) AS preferred_category,
+  count(*) OVER (PARTITION BY same) AS spellings,
+  item_category IN (SELECT w.category FROM model_centroids, unnest(categorical_value) AS u(w)) AS in_model
+FROM d"""
+)
+
 ORACLES = {
+    "transaction_history": TRANSACTION_HISTORY,
+    "monthly_sales_report": MONTHLY_SALES_REPORT,
+    "category_spellings": CATEGORY_SPELLINGS,
     "normalized_feed": NORMALIZED_FEED,
     "typed_feed": TYPED_FEED,
     "silver_validated": SILVER_VALIDATED,

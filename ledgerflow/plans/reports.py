@@ -8,9 +8,12 @@ as one scan plus one aggregation (two for per-customer roll-ups).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerflow.operators import cleanse, profile
+from ledgerflow.operators import cleanse, history, profile, spelling
 from ledgerflow.plans.silver import raw_of, validated_of
+from ledgerflow.plans.streams import silver_upsert_latest
+from ledgerflow.workspace import read_table
 
 
 def clean_of(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -70,3 +73,15 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def file_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source file: rows, clean and rejected rows, the top reason."""
     return profile.file_quality(validated_of(spark, tables_dir))
+
+
+def monthly_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales and returns per purchase month and category, each transaction once in its newest version."""
+    return history.monthly_sales(silver_upsert_latest(spark, tables_dir))
+
+
+def category_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item categories that differ only in case, white space or Unicode form, which the model takes for different ones."""
+    weights = read_table(spark, tables_dir, "model_centroids").select(F.explode("categorical_value").alias("w"))
+    found = spelling.spellings(clean_of(spark, tables_dir), "item_category", weights.select(F.col("w.category").alias("item_category")))
+    return found.withColumnsRenamed({"rows": "clean_rows", "preferred": "preferred_category", "is_known": "in_model"})

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import feed
-from ledgerflow.operators import checks, cleanse, profile, reconcile
+from ledgerflow.operators import checks, cleanse, history, profile, reconcile
 from ledgerflow.operators.publish import Warehouse
-from ledgerflow.workspace import new_run_dir, read_table, stage, warehouse_dir
+from ledgerflow.workspace import new_run_dir, read_table, scratch_dir, stage, warehouse_dir
 
 SILVER = "retail_silver"
 CLEAN_TABLE = "cleaned_transactions"
@@ -163,20 +163,20 @@ def run_silver(
     warehouse: Warehouse,
     work_dir: str,
 ) -> SilverRun:
-    """Validate once, gate, publish rejected then clean, then audit.
+    """Validate once, write, gate what was written, publish rejected then clean, then audit.
 
     Raises ``GateFailed`` before publishing anything when a gate check
     fails; the previously published tables then stay as they were.
+    ``validated`` of the result is read from ``work_dir``.
     """
     validated = stage(cleanse.validate(raw), f"{work_dir}/validated")
-    clean = cleanse.route_clean(validated)
-    rejected = cleanse.route_rejected(validated)
-    gate = checks.enforce(publish_gate(raw, validated, clean, rejected))
+    gate = []
     pub_rejected, pub_clean = warehouse.publish_all(
         [
-            (rejected, SILVER, REJECTED_TABLE, "Raw rows that failed validation, with every reason", feed.REJECTED_DESCRIPTIONS),
-            (clean, SILVER, CLEAN_TABLE, "Validated, typed and defaulted purchases", feed.CLEAN_DESCRIPTIONS),
-        ]
+            (cleanse.route_rejected(validated), SILVER, REJECTED_TABLE, "Raw rows that failed validation, with every reason", feed.REJECTED_DESCRIPTIONS),
+            (cleanse.route_clean(validated), SILVER, CLEAN_TABLE, "Validated, typed and defaulted purchases", feed.CLEAN_DESCRIPTIONS),
+        ],
+        lambda rejected, clean: gate.extend(checks.enforce(publish_gate(raw, validated, clean, rejected))),
     )
     audit = [tuple(r) for r in assertions_report(raw, pub_clean, pub_rejected).collect()]
     recon = [tuple(r) for r in profile.layer_reconciliation(raw, pub_clean, pub_rejected).collect()]
@@ -185,9 +185,8 @@ def run_silver(
 
 
 def _run(spark: SparkSession, tables_dir: str, job: str) -> SilverRun:
-    return run_silver(
-        spark, raw_of(spark, tables_dir), Warehouse(spark, warehouse_dir(spark)), new_run_dir(spark, job)
-    )
+    with scratch_dir(spark, job) as work:
+        return run_silver(spark, raw_of(spark, tables_dir), Warehouse(spark, warehouse_dir(spark)), work)
 
 
 # ---------------------------------------------------------------- queries
@@ -284,6 +283,11 @@ def resent_keyed_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile.resent_changes(raw_of(spark, tables_dir))
 
 
+def transaction_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every received version of each transaction with the time span it held."""
+    return history.version_history(raw_of(spark, tables_dir))
+
+
 def join_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size of a self-join on the normalised id, without running it."""
     return reconcile.join_fanout(raw_of(spark, tables_dir), reconcile.normalized_key())

@@ -11,6 +11,8 @@ checkpoints) go below the shared folder the cluster names in
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +36,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def scratch_dir(spark: SparkSession, job: str) -> Iterator[str]:
+    """A new folder for what only this run of ``job`` reads, removed at its end."""
+    path = new_run_dir(spark, job)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    try:
+        yield path
+    finally:
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def warehouse_dir(spark: SparkSession) -> str:
     """Root of the published tables when the caller names none."""
     return f"{shared_dir(spark)}/warehouse"
