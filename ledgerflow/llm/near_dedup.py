@@ -12,15 +12,22 @@ meets in some table with probability ``(1 - (1 - s**ROWS)**HALVES) ** 2``,
 0.9995 at 0.75.
 
 Documents with equal sets are linked to their smallest ``doc_id`` first, and
-only that one is searched.  Within a table key, documents are compared with
-the smallest and the largest ``doc_id`` only, so a key shared by a third of
-all documents adds two pairs for each of them.  Every pair is confirmed on the
-full shingle sets before it links.
+only that one is searched.  Within a table key, documents are first compared
+with the smallest and the largest ``doc_id`` only, so a key shared by a third
+of all documents adds two pairs for each of them.
+
+Of these pairs the likeliest of each document is confirmed.  Members of a key
+may resemble each other more than its ends, as texts made from one template
+do, so an exact search among all documents that share a key then finds all
+pairs between the groups so far: with shingles ordered from rare to frequent,
+two similar sets share one among their first.  What a template gives to all
+its texts comes last in that order.  Every pair is confirmed on the full
+shingle sets before it links.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +35,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import connected_components
-from ledgerflow.llm.hashing import U64, mix, multipliers, shingle_sets, slices
+from ledgerflow.llm.hashing import SHINGLE_BITS, U64, mix, multipliers, shingle_sets, slices
 from ledgerflow.llm.storage import settle
 
 HALVES = 10
 ROWS = 2
 PERCENT = 75
+#: Shingles are counted in this many slots; two in one slot only seem more frequent.
+COUNT_BITS = 22
+#: Bits of a set's parity sketch; more than that many shingles only weaken its bound.
+PARITY_BITS = 4096
 
 
 def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -96,6 +107,93 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(of("a"), "a").join(of("b"), "b").where(100 * both >= PERCENT * (F.size("set_a") + F.size("set_b") - both)).select("a", "b")
 
 
+def _slot(ids: np.ndarray) -> np.ndarray:
+    return (ids >> U64(SHINGLE_BITS - COUNT_BITS)).astype(np.int64)
+
+
+def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(slot, n): how many shingles of a partition fall into each slot."""
+    counts = np.zeros(1 << COUNT_BITS, np.int64)
+    for batch in batches:
+        np.add.at(counts, _slot(batch.column("shingles").flatten().to_numpy().view(np.uint64)), 1)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
+
+
+def _frequencies(sets: DataFrame) -> np.ndarray:
+    found = sets.select("shingles").mapInArrow(_slots, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << COUNT_BITS, np.uint32)
+    counts[found.column("slot").to_numpy()] = np.minimum(found.column("n").to_numpy(), (1 << 32) - 1)
+    return counts
+
+
+def _rarest(frequencies) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """(doc_id, part, size, rest, first, shingle) for the rarest shingles of each set.
+
+    A set similar to one of at least its size shares a shingle marked ``first``
+    with the rows of that one.  ``rest`` counts the shingles from this one on.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("shingles")
+            ids, size = lists.flatten().to_numpy().view(np.uint64), lists.value_lengths().to_numpy().astype(np.int64)
+            row, end = np.repeat(np.arange(len(size)), size), np.cumsum(size)
+            n = frequencies.value[_slot(ids)]
+            order = np.lexsort((ids, n, row))
+            ids, n, size = ids[order], n[order], size[row]
+            rest = end[row] - np.arange(len(row))
+            use = (n > 1) & (100 * rest >= PERCENT * size)
+            first = (100 + PERCENT) * rest >= 2 * PERCENT * size
+            of = pa.array(row[use])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(of), batch.column("part").take(of), *(pa.array(x[use]) for x in (size, rest, first)), pa.array(ids[use].view(np.int64))],
+                ["doc_id", "part", "size", "rest", "first", "shingle"],
+            )
+
+    return run
+
+
+def _parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, size, parity): each shingle flips one bit of its set's sketch."""
+    for batch in batches:
+        lists = batch.column("shingles")
+        size = lists.value_lengths().to_numpy().astype(np.int64)
+        bit = (mix(lists.flatten().to_numpy().view(np.uint64)) % U64(PARITY_BITS)).astype(np.int64)
+        for first in range(0, len(size), 256):
+            n, begin = size[first : first + 256], int(size[:first].sum())
+            at = np.repeat(np.arange(len(n)), n) * PARITY_BITS + bit[begin : begin + int(n.sum())]
+            odd = np.packbits(np.bincount(at, minlength=len(n) * PARITY_BITS).reshape(len(n), -1) & 1, axis=1)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, 256), pa.array(n), pa.array([x.tobytes() for x in odd], pa.binary())], ["doc_id", "size", "parity"])
+
+
+def _near_enough(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Leave out pairs that differ in more bits, so in more shingles, than similar sets can."""
+    for batch in batches:
+        a, b = (np.frombuffer(b"".join(batch.column(f"parity_{x}").to_pylist()), np.uint64).reshape(-1, PARITY_BITS // 64) for x in "ab")
+        size = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
+        use = pa.array((100 + PERCENT) * np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64) <= (100 - PERCENT) * size)
+        yield pa.RecordBatch.from_arrays([batch.column(x).filter(use) for x in "ab"], ["a", "b"])
+
+
+def _between(sets: DataFrame, group: DataFrame) -> DataFrame:
+    """All pairs (a, b) of different groups whose sets may be similar enough."""
+    parts = sets.join(group.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("doc_id", F.coalesce("component", "doc_id").alias("part"), "shingles")
+    frequencies = sets.sparkSession.sparkContext.broadcast(_frequencies(sets))
+    rows = settle(parts.mapInArrow(_rarest(frequencies), "doc_id long, part long, size long, rest long, first boolean, shingle long"))
+    # Most rows of a frequent shingle belong to one group, within which no pair is wanted.
+    main = rows.groupBy("shingle", "part").agg(F.count("*").alias("n")).groupBy("shingle").agg(F.max_by("part", "n").alias("main"), F.count("*").alias("parts"))
+    others = rows.join(main.where("parts > 1"), "shingle").where("part <> main")
+    x, y = others.alias("x"), rows.alias("y")
+    met = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.part") != F.col("y.part"))
+    sided = F.expr("(x.size <= y.size and x.first) or (y.size <= x.size and y.first)")
+    enough = (100 + PERCENT) * F.least("x.rest", "y.rest") >= PERCENT * (F.col("x.size") + F.col("y.size"))
+    pairs = x.join(y, met & sided & enough).select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")).distinct()
+    parities = sets.mapInArrow(_parities, "doc_id long, size long, parity binary")
+    of = lambda side: parities.select(F.col("doc_id").alias(side), F.col("size").alias(f"size_{side}"), F.col("parity").alias(f"parity_{side}"))
+    return settle(pairs.join(of("a"), "a").join(of("b"), "b").mapInArrow(_near_enough, "a long, b long"))
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """Assign every document to its group of near duplicates.
 
@@ -122,9 +220,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     best = pairs.groupBy("a").agg(F.max_by("b", F.struct("keys", F.negative("b"))).alias("b"))
     links = settle(_confirmed(best, sets))
     group = settle(connected_components(links))
-    of = lambda side: group.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}"))
-    apart = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").where(~F.coalesce(F.col("group_a") == F.col("group_b"), F.lit(False)))
-    more = _confirmed(apart.join(best, ["a", "b"], "left_anti").select("a", "b"), sets)
+    more = _confirmed(_between(sets, group), sets)
 
     group = connected_components(copies.unionByName(links).unionByName(more))
     found = marks.select("doc_id", "n_shingles").join(group.withColumnRenamed("node", "doc_id"), "doc_id", "left")

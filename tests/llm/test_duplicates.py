@@ -1,3 +1,4 @@
+import random
 import re
 
 from ledgerflow.llm.components import connected_components
@@ -40,6 +41,17 @@ def test_near_duplicates_equal_brute_force(docs, words, odd):
     assert [tuple(r) for r in found] == [(i, len(s), g, g == i) for i, (s, g) in enumerate(zip(sets, group))]
 
 
+def test_near_duplicates_among_texts_of_one_template(docs, words):
+    base, rng, n = words(1600, 2), random.Random(4), 400
+    changes = [{5 * at: f"new{i}" for at in rng.sample(range(300), 32)} for i in range(n)]
+    pairs = {i: i + 150 for i in range(100, 140)}
+    for i, j in pairs.items():  # 77 % similar, where others are to 68 %
+        kept = [at for at in changes[j] if at not in changes[i]][:21]
+        changes[j] = {at: changes[j][at] for at in kept} | dict(list(changes[i].items())[:11])
+    found = near_duplicates(docs([" ".join(c.get(at, w) for at, w in enumerate(base)) for c in changes])).where("not kept")
+    assert {r["component_id"]: r["doc_id"] for r in found.collect()} == pairs
+
+
 def test_near_duplicates_of_an_empty_table(docs):
     assert near_duplicates(docs(["a"]).where("false")).count() == 0
 
