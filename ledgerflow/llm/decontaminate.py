@@ -7,7 +7,9 @@ compared with tiles of ``2**c`` consecutive shingles, which it fills or straddle
 Tile minima of one size class are minima of the class below, so all classes
 together cost one pass over a document.  One shared MinHash value makes a
 candidate.  With an item contained to 0.75, in one or two tiles, all
-``HASHES`` values miss with a probability under one in a million.
+``HASHES`` values miss with a probability under one in a million.  Items of up
+to ``FEW`` shingles are too small beside a tile for that; every document that
+shares a shingle with one is a candidate.
 
 Candidates are verified by counting the item's shingles in the whole document.
 """
@@ -27,6 +29,7 @@ from ledgerflow.llm.storage import settle
 
 HASHES = 48
 SMALLEST = 4  # items of up to 16 shingles share the first size class
+FEW = 8
 PERCENT = 75
 
 Batches = Iterator[pa.RecordBatch]
@@ -116,4 +119,6 @@ def find_contained(documents: DataFrame, items: DataFrame) -> DataFrame:
     candidates = found.where("is_key").join(keys.select("item_id", "value"), "value").select("doc_id", "item_id").distinct()
     shared = found.where("not is_key").join(of_item, "value").groupBy("doc_id", "item_id").agg(F.count("*").alias("n_shared"))
     sizes = of_item.groupBy("item_id").agg(F.count("*").alias("n_item"))
-    return candidates.join(shared, ["doc_id", "item_id"]).join(sizes, "item_id").where(100 * F.col("n_shared") >= PERCENT * F.col("n_item")).select("doc_id", "item_id", "n_shared", "n_item")
+    held = shared.join(sizes, "item_id").where(100 * F.col("n_shared") >= PERCENT * F.col("n_item"))
+    met = held.join(candidates.withColumn("met", F.lit(True)), ["doc_id", "item_id"], "left").where((F.col("n_item") <= FEW) | F.col("met"))
+    return met.select("doc_id", "item_id", "n_shared", "n_item")

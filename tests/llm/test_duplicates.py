@@ -67,6 +67,14 @@ def test_contained_items_are_found_at_any_length(spark, docs, words, odd):
     assert find_contained(docs(texts).where("false"), table).count() == 0
 
 
+def test_every_contained_item_of_few_words_is_found(spark, docs, words):
+    items = [[f"item{i}", *words(4 + i % 3, 3000 + i)] for i in range(400)]
+    texts = [" ".join(words(40, 1000 + i) + item + words(40, 2000 + i)) for i, item in enumerate(items)]
+    table = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = sorted((r["doc_id"], r["item_id"]) for r in find_contained(docs(texts), table).collect())
+    assert found == [(i, i) for i in range(len(items))]
+
+
 def test_repeated_runs_of_lines_lose_later_copies(docs, words, odd):
     line = lambda n, seed: " ".join(words(n, seed))
     run = [line(15, s) for s in range(5)]
