@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import byte_pair, decontaminate, line_dedup, near_dedup, page_text, passages, quality_model, quality_rules, secrets, toxicity
+from ledgerflow.llm import byte_pair, decontaminate, line_dedup, near_dedup, page_text, passages, quality_model, quality_rules, resampling, secrets, simhash, toxicity, vector_codes
 from ledgerflow.llm.storage import settle
 from ledgerflow.workspace import read_table
 
@@ -130,3 +131,23 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document repeats earlier text, and a digest of the rest."""
     found = passages.remove_repeated_passages(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and its group of similar ones."""
+    found = simhash.simhash_groups(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document scored for its likeness to the benchmark texts, with the rank of those drawn."""
+    return resampling.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The code of every embedding, its error, the error of its label, and a digest of the codebooks."""
+    found = vector_codes.compress_vectors(read_table(spark, tables_dir, "embeddings"))
+    numbers = ",".join(map(str, found.codebooks.ravel().tolist()))
+    by_label = found.codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256")
+    return found.codes.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select("vec_id", "code", "error", "label_error", digest)
