@@ -39,7 +39,7 @@ def _sequences(part: Slice) -> np.ndarray:
     """The ``ORDER`` bytes up to each place as one number; places before the text are 0."""
     found = np.zeros(len(part.data), np.uint64)
     begin, end = part.offsets[:-1], part.offsets[1:]
-    for back in range(ORDER):
+    for back in range(min(ORDER, len(found))):
         byte = np.zeros(len(found), np.uint64)
         byte[back:] = part.data[: len(found) - back]
         for i in range(back):

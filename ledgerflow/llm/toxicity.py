@@ -54,9 +54,9 @@ def _sequences(part: Slice, chosen: np.ndarray | None = None) -> tuple[np.ndarra
     total = np.zeros(len(codes), np.uint64)
     ends = part.offsets[1:]
     found = []
-    for n in range(1, max(LENGTHS) + 1):
+    for n in range(1, min(max(LENGTHS), len(codes)) + 1):
         total[: len(codes) - n + 1] += codes[n - 1 :] * _FACTORS[n - 1]
-        if n in LENGTHS and len(codes) >= n:
+        if n in LENGTHS:
             slot = ((total[: len(codes) - n + 1] * U64(0x9E3779B97F4A7C15)) >> U64(64 - SLOT_BITS)).astype(np.int64)
             at = np.arange(len(slot)) if chosen is None else np.flatnonzero(chosen[slot])
             text = np.searchsorted(part.offsets, at, "right") - 1
