@@ -126,22 +126,24 @@ def _links(prints: DataFrame) -> DataFrame:
     links, depth = [], 0
     rows = prints.select("print", F.lit(0).cast("long").alias("stem"), F.lit(HALF).alias("flips"))
     while True:
+        # The stems take on the next bits, unchanged or with as many flips as are left.
+        depth += STEM_BITS
         free = BITS - depth
+        step = range(free, free + STEM_BITS)
+        signed = [(int(m.view(np.int64)), int(m).bit_count()) for m in masks(step, HALF)]
+        choices = F.array(*[F.struct(F.lit(m).cast("long").alias("mask"), F.lit(n).alias("n")) for m, n in signed])
+        own = F.col("print").bitwiseAND(int(np.uint64(sum(1 << b for b in step)).view(np.int64)))
+        grown = rows.select("print", "stem", "flips", F.explode(choices).alias("c")).where("c.n <= flips")
+        rows = grown.select("print", F.col("stem").bitwiseOR(own.bitwiseXOR(F.col("c.mask"))).alias("stem"), (F.col("flips") - F.col("c.n")).alias("flips"))
+
         n_variants = F.element_at(F.array(*[F.lit(len(masks(range(free), left))) for left in range(HALF + 1)]), F.col("flips") + 1)
         sizes = settle(rows.groupBy("stem").agg(F.count("*").alias("n"), F.sum(n_variants).alias("variants")).where("n > 1").drop("n"))
         fits = F.col("variants") <= MOST_VARIANTS
-        links.append(settle(rows.join(sizes.where(fits), "stem").select("stem", "print", "flips").groupBy("stem").applyInArrow(_within_stem(free), "a long, b long")))
+        ready = rows.join(sizes.where(fits), "stem").select("stem", "print", "flips")
+        links.append(settle(ready.groupBy("stem").applyInArrow(_within_stem(free), "a long, b long")))
         if sizes.where(~fits).isEmpty():
             break
-        large = rows if depth == 0 else settle(rows.join(sizes.where(~fits), "stem").drop("variants"))
-        # The stem takes on the next bits, unchanged or with as many flips as are left.
-        step = range(free - STEM_BITS, free)
-        signed = [(int(m.view(np.int64)), int(m).bit_count()) for m in masks(step, HALF)]
-        choices = F.array(*[F.struct(F.lit(m).cast("long").alias("mask"), F.lit(n).alias("n")) for m, n in signed])
-        grown = large.select("print", "stem", "flips", F.explode(choices).alias("c")).where("c.n <= flips")
-        own = F.col("print").bitwiseAND(int(np.uint64(sum(1 << b for b in step)).view(np.int64)))
-        rows = grown.select("print", F.col("stem").bitwiseOR(own.bitwiseXOR(F.col("c.mask"))).alias("stem"), (F.col("flips") - F.col("c.n")).alias("flips"))
-        depth += STEM_BITS
+        rows = settle(rows.join(sizes.where(~fits), "stem").drop("variants"))
     found = links[0]
     for more in links[1:]:
         found = found.unionByName(more)
