@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerflow import feed
 from ledgerflow.functions.text import normalize_required
 from ledgerflow.operators import cleanse
+from ledgerflow.workspace import new_run_dir, stage
 
 
 def normalized_key(col: str = feed.KEY) -> Column:
@@ -136,36 +137,39 @@ def join_fanout(raw: DataFrame, key_expr: Column) -> DataFrame:
     )
 
 
-def _versions(df: DataFrame, key: Column, columns: Sequence[str], name: str) -> DataFrame:
-    """Per key, each distinct row of ``columns`` and how many rows carry it."""
-    row = F.struct(*[F.col(c) for c in columns])
-    return (
-        df.select(key.alias("k"), row.alias("row"))
-        .filter(F.col("k").isNotNull())
-        .groupBy("k", "row")
-        .agg(F.count(F.lit(1)).alias(name))
-    )
+def row_digest(columns: Sequence[Column]) -> Column:
+    """128 bits that stand for the values of ``columns``; equal values of one type have equal digests.
+
+    Spark's hashes pass over NULLs, so which values are NULL is hashed as well.
+    """
+    values = [*columns, *[c.isNull() for c in columns]]
+    return F.struct(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *values).alias("b"))
+
 
+def _of(columns: Sequence[str]) -> list[Column]:
+    return [F.col(c) for c in columns]
 
-def _matched_versions(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column,
-                      columns: Sequence[str]) -> DataFrame:
-    """Both sides' distinct rows per key, side by side (0 where absent).
 
-    Rows compare as whole typed tuples, NULL equal to NULL, so copies of a
-    row collapse into one count before anything is paired.
+def _key_pairs(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column, columns: Sequence[str]) -> DataFrame:
+    """Per key: left rows, right rows, and pairs of them that agree on every column.
+
+    Only keys and digests are shuffled.  Copies of a row collapse into a count
+    first, so a key carried by a large share of the rows costs a few counts, not
+    the square of its rows.
     """
-    lv = _versions(left, left_key, columns, "nl")
-    rv = _versions(right, right_key, columns, "nr")
-    return lv.join(rv, ["k", "row"], "full_outer").select(
-        "k", "row", F.coalesce("nl", F.lit(0)).alias("nl"), F.coalesce("nr", F.lit(0)).alias("nr")
+    digest = row_digest(_of(columns)).alias("digest")
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    tagged = left.select(left_key.alias("k"), digest, one.alias("nl"), none.alias("nr")).unionByName(
+        right.select(right_key.alias("k"), digest, none.alias("nl"), one.alias("nr"))
     )
+    return _agreement(tagged.filter(F.col("k").isNotNull()), "k")
 
 
-def _key_pairs(versions: DataFrame) -> DataFrame:
-    """Per key: left rows, right rows, and pairs that agree on every column."""
-    return versions.groupBy("k").agg(
-        F.sum("nl").alias("nl"), F.sum("nr").alias("nr"), F.sum(F.col("nl") * F.col("nr")).alias("agree")
-    )
+def _agreement(tagged: DataFrame, *keys: str) -> DataFrame:
+    """Sums of ``nl`` and ``nr`` for each key, and ``agree``: pairs with equal digests."""
+    counts = [c for c in tagged.columns if c not in (*keys, "digest")]
+    distinct = tagged.groupBy(*keys, "digest").agg(*[F.sum(c).alias(c) for c in counts])
+    return distinct.groupBy(*keys).agg(F.sum(F.col("nl") * F.col("nr")).alias("agree"), *[F.sum(c).alias(c) for c in counts])
 
 
 def pair_mismatches(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column,
@@ -173,35 +177,35 @@ def pair_mismatches(left: DataFrame, right: DataFrame, left_key: Column, right_k
     """Per key and column, how many (left row, right row) pairs with that key
     differ null-safely in the column, without forming the pairs.
 
-    Pairs per key are n_left * n_right.  Distinct rows per key are counted
-    first; keys whose pairs all agree drop out.  For the rest, the pairs that
-    agree on one column are the sum over its values of the two sides' counts
-    multiplied.  A key carried by a large share of the rows therefore costs a
-    few counts, not the square of its rows.
+    Digests find the keys with differing pairs, and these keys are staged.  Whole
+    rows are read again for them alone: as long as the list is short enough to be
+    broadcast, no other row is shuffled.  Of a key's ``n_left * n_right`` pairs,
+    those that agree on a column are the sum over its values of the two sides'
+    counts multiplied.
     """
-    versions = _matched_versions(left, right, left_key, right_key, columns)
-    bad = _key_pairs(versions).filter(F.col("nl") * F.col("nr") > F.col("agree")).select(
-        "k", (F.col("nl") * F.col("nr")).alias("pairs")
-    )
+    n_pairs = F.col("nl") * F.col("nr")
+    bad = _key_pairs(left, right, left_key, right_key, columns).filter(n_pairs > F.col("agree"))
+    bad = stage(bad.select("k", n_pairs.alias("pairs")), new_run_dir(left.sparkSession, "differing-keys"))
     cells = F.array(
         *[
             F.struct(
                 F.lit(c).alias("column_name"),
-                F.col(f"row.{c}").isNull().alias("is_null"),
-                F.coalesce(F.col(f"row.{c}").cast("string"), F.lit("")).alias("value"),
+                F.col(c).isNull().alias("is_null"),
+                F.coalesce(F.col(c).cast("string"), F.lit("")).alias("value"),
             )
             for c in columns
         ]
     )
+    side = lambda df, key, nl: df.select(key.alias("k"), F.lit(nl).alias("nl"), F.lit(1 - nl).alias("nr"), *columns).join(bad, "k")
     per_value = (
-        versions.join(bad, "k")
+        side(left, left_key, 1).unionByName(side(right, right_key, 0))
         .select("k", "pairs", "nl", "nr", F.inline(cells))
         .groupBy("k", "column_name", "is_null", "value")
         .agg(F.first("pairs").alias("pairs"), F.sum("nl").alias("nl"), F.sum("nr").alias("nr"))
     )
     return (
         per_value.groupBy("k", "column_name")
-        .agg(F.first("pairs").alias("pairs"), F.sum(F.col("nl") * F.col("nr")).alias("agree"))
+        .agg(F.first("pairs").alias("pairs"), F.sum(n_pairs).alias("agree"))
         .select("k", "column_name", (F.col("pairs") - F.col("agree")).alias("mismatched_pairs"))
         .filter(F.col("mismatched_pairs") > 0)
     )
@@ -211,12 +215,70 @@ def differing_pair_count(left: DataFrame, right: DataFrame, left_key: Column, ri
                          columns: Sequence[str]) -> DataFrame:
     """One row ``violations``: (left, right) pairs with equal keys that differ
     null-safely in any of ``columns``, counted without forming the pairs."""
-    per_key = _key_pairs(_matched_versions(left, right, left_key, right_key, columns))
+    per_key = _key_pairs(left, right, left_key, right_key, columns)
     return per_key.agg(
         F.coalesce(F.sum(F.col("nl") * F.col("nr") - F.col("agree")), F.lit(0)).cast("long").alias("violations")
     )
 
 
+def split_audit(raw: DataFrame, clean: DataFrame, rejected: DataFrame) -> DataFrame:
+    """One row of counts that compare a published split with the raw feed, id by id.
+
+    Every table is read once.  Its rows become narrow ones that hold an id, a
+    digest and counts, and one grouping by id answers all questions together:
+
+    * ``raw_rows``, ``clean_rows``, ``rejected_rows``
+    * ``clean_repeats``, ``rejected_repeats``: rows beyond one for each id
+    * ``shared_ids``: ids that are both clean and rejected
+    * ``lost_ids``, ``invented_ids``: ids in the feed only, and in the split only
+    * ``clean_differences``, ``rejected_differences``: pairs of a published and a
+      raw row of one id of which the published values are not derived from the raw ones
+
+    Ids compare normalised, but rejected rows pair with raw rows and repeat by
+    their id text as received.
+    """
+    derived = cleanse.computed_once(
+        cleanse.validate(raw).select(
+            *[F.col(c).alias(f"raw_{c}") for c in REJECTED_LINEAGE_COLUMNS],
+            *[c.alias(f"clean_{name}") for name, c in zip(feed.CLEAN_NAMES, cleanse.clean_columns())],
+        )
+    )
+
+    def row(as_received: bool, key: Column, digest: Column, **counts: int) -> Column:
+        numbers = [F.lit(counts.get(c, 0)).cast("long").alias(c) for c in ("nl", "nr", "n_other")]
+        return F.struct(F.lit(as_received).alias("as_received"), key.alias("k"), digest.alias("digest"), *numbers)
+
+    nothing = F.lit(None).cast("struct<a:bigint,b:bigint>")
+    raw_key, own_key = F.col(f"raw_{feed.KEY}"), F.col(feed.KEY)
+    tagged = [
+        derived.select(F.inline(F.array(
+            row(False, F.col(f"clean_{feed.KEY}"), row_digest(_of(f"clean_{c}" for c in feed.CLEAN_NAMES)), nr=1),
+            row(True, raw_key, row_digest(_of(f"raw_{c}" for c in REJECTED_LINEAGE_COLUMNS)), nr=1),
+        ))),
+        clean.select(F.inline(F.array(row(False, own_key, row_digest(_of(feed.CLEAN_NAMES)), nl=1)))),
+        rejected.select(F.inline(F.array(
+            row(False, normalized_key(), nothing, n_other=1),
+            row(True, own_key, row_digest(_of(REJECTED_LINEAGE_COLUMNS)), nl=1),
+        ))),
+    ]
+    per_id = _agreement(tagged[0].unionByName(tagged[1]).unionByName(tagged[2]), "as_received", "k")
+    normalised, known = ~F.col("as_received"), F.col("k").isNotNull()
+    nl, nr, other = F.col("nl"), F.col("nr"), F.col("n_other")
+    total = lambda where, value: F.coalesce(F.sum(F.when(where, value)), F.lit(0)).cast("long")
+    return per_id.agg(
+        total(normalised, nr).alias("raw_rows"),
+        total(normalised, nl).alias("clean_rows"),
+        total(normalised, other).alias("rejected_rows"),
+        (total(normalised, nl) - F.count_if(normalised & known & (nl > 0))).alias("clean_repeats"),
+        total(~normalised & known & (nl > 0), nl - 1).alias("rejected_repeats"),
+        F.count_if(normalised & known & (nl > 0) & (other > 0)).alias("shared_ids"),
+        F.count_if(normalised & (nr > 0) & (nl + other == 0)).alias("lost_ids"),
+        F.count_if(normalised & (nr == 0) & (nl + other > 0)).alias("invented_ids"),
+        total(normalised & known, nl * nr - F.col("agree")).alias("clean_differences"),
+        total(~normalised & known, nl * nr - F.col("agree")).alias("rejected_differences"),
+    )
+
+
 def derived_clean(raw: DataFrame) -> DataFrame:
     """The ten clean columns re-derived from every raw row."""
     return cleanse.validate(raw).select(*cleanse.clean_columns())
@@ -244,35 +306,32 @@ def lineage_mismatches(clean: DataFrame, rejected: DataFrame, raw: DataFrame) ->
     )
 
 
+def _one_sided_digests(a: DataFrame, b: DataFrame) -> DataFrame:
+    """(digest, in_a) of the distinct rows that only ``a`` or only ``b`` has, comparing all columns of ``a``."""
+    digest = row_digest(_of(a.columns)).alias("digest")
+    tagged = a.select(digest, F.lit(True).alias("in_a")).unionByName(b.select(digest, F.lit(False).alias("in_a")))
+    found = tagged.groupBy("digest").agg(F.bool_or("in_a").alias("in_a"), F.bool_and("in_a").alias("only_a"))
+    return found.filter(F.col("in_a") == F.col("only_a")).select("digest", "in_a")
+
+
 def symmetric_difference_count(a: DataFrame, b: DataFrame) -> DataFrame:
     """One row: distinct rows only in ``a`` plus distinct rows only in ``b``.
 
     Rows compare on all columns, NULL equal to NULL.
     """
-    cols = a.columns
-    tagged = a.select(F.struct(*cols).alias("row"), F.lit(1).alias("in_a"), F.lit(0).alias("in_b")).unionByName(
-        b.select(F.struct(*cols).alias("row"), F.lit(0).alias("in_a"), F.lit(1).alias("in_b"))
-    )
-    return (
-        tagged.groupBy("row")
-        .agg(F.max("in_a").alias("in_a"), F.max("in_b").alias("in_b"))
-        .agg(F.count_if(F.col("in_a") != F.col("in_b")).alias("violations"))
-    )
+    return _one_sided_digests(a, b).agg(F.count(F.lit(1)).alias("violations"))
 
 
 def one_sided_rows(a: DataFrame, b: DataFrame) -> DataFrame:
     """Distinct rows only in ``a`` (side ``left``) or only in ``b`` (``right``),
-    comparing all columns with NULL equal to NULL."""
-    cols = a.columns
-    tagged = a.select(F.struct(*cols).alias("row"), F.lit(1).alias("in_a"), F.lit(0).alias("in_b")).unionByName(
-        b.select(F.struct(*cols).alias("row"), F.lit(0).alias("in_a"), F.lit(1).alias("in_b"))
-    )
-    return (
-        tagged.groupBy("row")
-        .agg(F.max("in_a").alias("in_a"), F.max("in_b").alias("in_b"))
-        .filter(F.col("in_a") != F.col("in_b"))
-        .select(F.when(F.col("in_a") == 1, F.lit("left")).otherwise(F.lit("right")).alias("side"), "row.*")
-    )
+    comparing all columns with NULL equal to NULL.
+
+    The digests found are staged, and whole rows are read again for them alone.
+    """
+    found = stage(_one_sided_digests(a, b), new_run_dir(a.sparkSession, "one-sided"))
+    digest, columns = row_digest(_of(a.columns)).alias("digest"), [f"`{c}`" for c in a.columns]
+    side = lambda df, in_a, name: df.select(digest, "*").join(found.where(F.col("in_a") == in_a), "digest").select(F.lit(name).alias("side"), *columns)
+    return side(a, True, "left").unionByName(side(b, False, "right")).distinct()
 
 
 def differing_rows(rows: DataFrame, reference: DataFrame, key: str, columns: list[str]) -> DataFrame:

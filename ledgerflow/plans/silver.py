@@ -100,20 +100,19 @@ def assertions_report(raw: DataFrame, clean: DataFrame, rejected: DataFrame) ->
                     | (days < 0)
                 ),
             ),
-            ("clean_unique_ids", checks.duplicate_violations(feed.KEY)),
         ],
     )
-    rejected_unique = checks.report(rejected, [("rejected_unique_ids", checks.duplicate_violations(feed.KEY, ignore_nulls=True))])
-    counts = profile.layer_reconciliation(raw, clean, rejected)
-    row_counts = checks.report_of_columns(
-        counts, [("row_counts", F.abs(F.col("bronze_rows") - F.col("cleaned_rows") - F.col("rejected_rows")))]
-    )
-    disjoint = checks.report(reconcile.keys_in_both(clean, rejected), [("ids_disjoint", F.count(F.lit(1)))])
-    coverage = checks.report(
-        reconcile.keys_coverage(raw, [clean, rejected]),
+    by_id = checks.report_of_columns(
+        reconcile.split_audit(raw, clean, rejected),
         [
-            ("ids_lost", F.count_if(F.col("direction") == "lost")),
-            ("ids_invented", F.count_if(F.col("direction") == "invented")),
+            ("clean_unique_ids", F.col("clean_repeats")),
+            ("rejected_unique_ids", F.col("rejected_repeats")),
+            ("row_counts", F.abs(F.col("raw_rows") - F.col("clean_rows") - F.col("rejected_rows"))),
+            ("ids_disjoint", F.col("shared_ids")),
+            ("ids_lost", F.col("lost_ids")),
+            ("ids_invented", F.col("invented_ids")),
+            ("clean_lineage", F.col("clean_differences")),
+            ("rejected_lineage", F.col("rejected_differences")),
         ],
     )
     reasons = F.col("rejection_reasons")
@@ -121,24 +120,12 @@ def assertions_report(raw: DataFrame, clean: DataFrame, rejected: DataFrame) ->
         rejected,
         [("reasons_populated", checks.count_where((F.size(reasons) <= 0) | F.exists(reasons, lambda r: r.isNull())))],
     )
-    key = F.col(feed.KEY)
-    clean_lineage = checks.report_of_columns(
-        reconcile.differing_pair_count(clean, reconcile.derived_clean(raw), key, key, feed.CLEAN_NAMES),
-        [("clean_lineage", F.col("violations"))],
-    )
-    rejected_lineage = checks.report_of_columns(
-        reconcile.differing_pair_count(
-            rejected, reconcile.derived_rejected(raw), key, key, reconcile.REJECTED_LINEAGE_COLUMNS
-        ),
-        [("rejected_lineage", F.col("violations"))],
-    )
-    parts = [schemas, clean_checks, rejected_unique, row_counts, disjoint, coverage, populated, clean_lineage, rejected_lineage]
     order = [
         "clean_schema", "rejected_schema", "clean_not_null", "clean_rules", "clean_unique_ids",
         "rejected_unique_ids", "row_counts", "ids_disjoint", "ids_lost", "ids_invented",
         "reasons_populated", "clean_lineage", "rejected_lineage",
     ]
-    combined = checks.combine(parts)
+    combined = checks.combine([schemas, clean_checks, by_id, populated])
     rank = F.array_position(F.array(*[F.lit(n) for n in order]), F.col("check"))
     return combined.orderBy(rank).select("check", "violations", "passed")
 

@@ -86,6 +86,44 @@ def test_pair_counts_match_brute_force_with_a_hot_key(spark):
     assert reconcile.differing_pair_count(left, right, key, key, ["u", "v"]).first()[0] == any_diff
 
 
+def test_differences_of_nulls_and_of_one_side(spark):
+    rows = lambda *r: spark.createDataFrame(r, "k string, u string, v string")
+    left, right = rows(("A", None, "x"), ("B", "x", None), ("C", "q", "q"), ("C", "q", "q")), rows(("A", "x", None), ("B", "x", None), ("D", None, None))
+    key = F.col("k")
+    found = {tuple(r) for r in reconcile.pair_mismatches(left, right, key, key, ["u", "v"]).collect()}
+    assert found == {("A", "u", 1), ("A", "v", 1)}
+    assert reconcile.symmetric_difference_count(left, right).first()[0] == 4
+    found = sorted(tuple(r) for r in reconcile.one_sided_rows(left, right).collect())
+    assert found == sorted([("left", "A", None, "x"), ("left", "C", "q", "q"), ("right", "A", "x", None), ("right", "D", None, None)], key=str)
+
+
+def test_whole_rows_are_shuffled_for_differing_keys_only(spark, data_dir, capsys):
+    raw = spark.read.parquet(f"{data_dir}/sf0.001/txn_raw.parquet")
+    clean, key = cleanse.clean_of(raw), F.col(feed.KEY)
+    for found in (reconcile.differing_pair_count(clean, clean, key, key, feed.CLEAN_NAMES), reconcile.pair_mismatches(clean, clean, key, key, feed.CLEAN_NAMES)):
+        found.explain()
+        plan = capsys.readouterr().out
+        assert "Exchange" in plan and "SortMergeJoin" not in plan and "hashpartitioning(row" not in plan
+
+
+def test_split_audit_counts_each_kind_of_fault(spark):
+    # Made-up rows: T0 is sent twice with another amount, T7 and the padded T8 are invalid, one row has no id.
+    rows = feed_rows(5) + [("T0", *feed_rows(9)[8][1:]), ("T7", *feed_rows(1)[0][1:4], "-1", "Books", "FALSE"), (" T8", None, *feed_rows(1)[0][2:]), (None, *feed_rows(1)[0][1:])]
+    raw = raw_rows(spark, rows)
+    clean, rejected = cleanse.clean_of(raw), cleanse.rejected_of(raw)
+    names = reconcile.split_audit(raw, clean, rejected).columns
+    audit = lambda *split: {n: v for n, v in zip(names, reconcile.split_audit(raw, *split).first()) if v}
+    right = {"raw_rows": 9, "clean_rows": 6, "rejected_rows": 3, "clean_repeats": 1, "clean_differences": 2}
+    assert audit(clean, rejected) == right
+    one = rejected.where("transaction_id = ' T8'")
+    assert audit(clean, rejected.unionByName(one)) == right | {"rejected_rows": 4, "rejected_repeats": 1}
+    assert audit(clean.where("transaction_id <> 'T3'"), rejected) == right | {"clean_rows": 5, "lost_ids": 1}
+    renamed = clean.withColumn("transaction_id", F.expr("if(transaction_id = 'T4', 'T7', transaction_id)"))
+    assert audit(renamed, rejected) == right | {"shared_ids": 1, "lost_ids": 1, "clean_differences": 3}
+    changed = rejected.withColumn("amount", F.lit("5")).withColumn("transaction_id", F.expr("if(transaction_id = 'T7', 'T9', transaction_id)"))
+    assert audit(clean, changed) == right | {"lost_ids": 1, "invented_ids": 1, "rejected_differences": 1}
+
+
 def test_keys_coverage_is_null_safe(spark):
     source = spark.createDataFrame([("A",), (None,), ("NULL",), (" B ",)], "transaction_id string")
     out = spark.createDataFrame([("A",), ("B",), ("C",)], "transaction_id string")
