@@ -77,6 +77,11 @@ def combine(reports: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
+def kept(report_df: DataFrame) -> DataFrame:
+    """The report computed now, so that it outlives the tables it was made from."""
+    return report_df.sparkSession.createDataFrame(report_df.collect(), REPORT_DDL)
+
+
 def enforce(report_df: DataFrame) -> list[tuple[str, int]]:
     """Raise ``GateFailed`` for the first failed check in report order."""
     rows = [(r["check"], r["violations"]) for r in report_df.collect()]

@@ -23,7 +23,7 @@ from ledgerflow.operators import model as mdl
 from ledgerflow.operators.model import SegmentModel
 from ledgerflow.operators.publish import Warehouse
 from ledgerflow.plans.silver import raw_of
-from ledgerflow.workspace import new_run_dir, read_table, stage, warehouse_dir
+from ledgerflow.workspace import new_run_dir, read_table, scratch_dir, stage, warehouse_dir
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +31,7 @@ GOLD = "retail_gold"
 GOLD_TABLE = "analytics_customer_segments"
 CENTROIDS_TABLE = "segment_model_centroids"
 FEATURE_INFO_TABLE = "segment_model_feature_info"
+RELEASE = "segments_and_model"
 FEATURES = [feed.NUMERIC_FEATURE, feed.CATEGORY_FEATURE]
 K = 4
 
@@ -267,8 +268,10 @@ def run_gold(
     """Guard, (train), score, gate and publish Gold with its model.
 
     Without ``model`` a new one is trained on the snapshot.  Gold and the
-    model tables are written first and switched together only after the gate
-    passes; a failed gate keeps the old Gold table and model.
+    model tables are written first and replaced in one step after the gate
+    passes; a failed gate keeps the old Gold table and model.  ``snapshot`` of
+    the result is read from ``work_dir``.  Rows that the gate refused can be read
+    until ``warehouse.drop_refused()``.
     """
     snapshot = stage(clean.select(*feed.CLEAN_NAMES), f"{work_dir}/snapshot")
     if model is None:
@@ -286,11 +289,13 @@ def run_gold(
         checks.enforce(spark.createDataFrame(report, checks.REPORT_DDL))
 
     try:
-        *_, gold_table = warehouse.publish_all(
+        *_, gold_table = warehouse.publish_together(
+            GOLD,
+            RELEASE,
             [
-                (model.centroids_frame(spark), GOLD, CENTROIDS_TABLE, "Segment model centroids", None),
-                (model.feature_info_frame(spark), GOLD, FEATURE_INFO_TABLE, "Segment model training statistics", None),
-                (segments(snapshot, model), GOLD, GOLD_TABLE, "Clean purchases with their segment", feed.GOLD_DESCRIPTIONS),
+                (model.centroids_frame(spark), CENTROIDS_TABLE, "Segment model centroids", None),
+                (model.feature_info_frame(spark), FEATURE_INFO_TABLE, "Segment model training statistics", None),
+                (segments(snapshot, model), GOLD_TABLE, "Clean purchases with their segment", feed.GOLD_DESCRIPTIONS),
             ],
             check,
         )
@@ -305,19 +310,14 @@ def run_gold(
         "cluster_profile": cluster_profile_of(gold_table),
         "category_mix": category_mix_of(gold_table),
     }
-    for name, report in reports.items():
-        stage(report, f"{work_dir}/reports/{name}")
-    return GoldRun(snapshot, gold_table, model, gate, True, audit, reports)
+    stored = warehouse.publish_all([(report, GOLD, f"report_{name}", None, None) for name, report in reports.items()])
+    return GoldRun(snapshot, gold_table, model, gate, True, audit, dict(zip(reports, stored)))
 
 
-def _run_given(spark: SparkSession, tables_dir: str, model: SegmentModel | None = None) -> GoldRun:
-    return run_gold(
-        spark,
-        clean_of(spark, tables_dir),
-        Warehouse(spark, warehouse_dir(spark)),
-        new_run_dir(spark, "gold"),
-        model=model or published_model(spark, tables_dir),
-    )
+def _gold_of(spark: SparkSession, clean: DataFrame, model: SegmentModel | None = None) -> DataFrame:
+    """Run the Gold job on ``clean`` and return its scored rows; staged copies do not stay."""
+    with scratch_dir(spark, "gold") as work:
+        return run_gold(spark, clean, Warehouse(spark, warehouse_dir(spark)), work, model=model).gold
 
 
 # ---------------------------------------------------------------- queries
@@ -325,7 +325,7 @@ def _run_given(spark: SparkSession, tables_dir: str, model: SegmentModel | None
 
 def gold_segments_given_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every clean row with the published model; publish if the gate passes."""
-    return _run_given(spark, tables_dir).gold
+    return _gold_of(spark, clean_of(spark, tables_dir), published_model(spark, tables_dir))
 
 
 def nearest_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -426,22 +426,24 @@ def customer_dominant_cluster(spark: SparkSession, tables_dir: str) -> DataFrame
     return dominant_cluster_of(given_segments(spark, tables_dir))
 
 
-def _staged(spark: SparkSession, tables_dir: str, job: str) -> tuple[DataFrame, DataFrame, SegmentModel]:
-    """The clean rows and their segments by the published model, both written and read back, and the model."""
-    work, model = new_run_dir(spark, job), published_model(spark, tables_dir)
+def _staged(spark: SparkSession, tables_dir: str, work: str) -> tuple[DataFrame, DataFrame, SegmentModel]:
+    """The clean rows and their segments by the published model, both written below ``work`` and read back, and the model."""
+    model = published_model(spark, tables_dir)
     snapshot = stage(clean_of(spark, tables_dir), f"{work}/snapshot")
     return snapshot, stage(segments(snapshot, model), f"{work}/gold"), model
 
 
 def gold_publish_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five Gold gate checks over a staged snapshot and its scores."""
-    snapshot, gold, _ = _staged(spark, tables_dir, "gold-gate")
-    return publish_gate(snapshot, gold)
+    with scratch_dir(spark, "gold-gate") as work:
+        snapshot, gold, _ = _staged(spark, tables_dir, work)
+        return checks.kept(publish_gate(snapshot, gold))
 
 
 def gold_assertions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twelve Gold assertions over the scored rows and the model."""
-    return assertions_report(*_staged(spark, tables_dir, "gold-audit"))
+    with scratch_dir(spark, "gold-audit") as work:
+        return checks.kept(assertions_report(*_staged(spark, tables_dir, work)))
 
 
 def model_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -520,8 +522,7 @@ def gold_retrain_stable_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Retrain the model, keep the published cluster ids as far as possible, and rescore and publish Gold."""
     previous = published_model(spark, tables_dir)
     snapshot, model = _train(spark, tables_dir, "retrain", previous)
-    run = run_gold(spark, snapshot, Warehouse(spark, warehouse_dir(spark)), new_run_dir(spark, "gold"), model=model)
-    scored = mdl.assign(run.gold, previous, "previous_cluster_id")
+    scored = mdl.assign(_gold_of(spark, snapshot, model), previous, "previous_cluster_id")
     return scored.select(*feed.CLEAN_NAMES, "previous_cluster_id", "cluster_id")
 
 
@@ -534,10 +535,8 @@ def gold_rescore(spark: SparkSession, tables_dir: str) -> DataFrame:
     old = published_model(spark, tables_dir)
     centers = {c.centroid_id: c.center for c in old.centroids}
     new = old.with_centers({1: centers.get(2), 2: centers.get(1)})
-    run = run_gold(
-        spark, clean_of(spark, tables_dir), Warehouse(spark, warehouse_dir(spark)), new_run_dir(spark, "rescore"), model=new
-    )
-    return rescore_moves(run.snapshot, old, new)
+    gold = _gold_of(spark, clean_of(spark, tables_dir), new)
+    return rescore_moves(gold.select(*feed.CLEAN_NAMES), old, new)
 
 
 def model_input_guard(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -616,10 +615,7 @@ def deterministic_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gold_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full Gold job with a model trained in the run."""
-    run = run_gold(
-        spark, clean_of(spark, tables_dir), Warehouse(spark, warehouse_dir(spark)), new_run_dir(spark, "gold")
-    )
-    return run.gold
+    return _gold_of(spark, clean_of(spark, tables_dir))
 
 
 def keyed_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -629,7 +625,7 @@ def keyed_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     Gold is the clean snapshot scored with the published model, so only ids
     sent several times with different contents appear.
     """
-    snapshot, gold, _ = _staged(spark, tables_dir, "keyed-diff")
+    snapshot, gold, _ = _staged(spark, tables_dir, new_run_dir(spark, "keyed-diff"))
     key = F.col(feed.KEY)
     others = [c for c in feed.CLEAN_NAMES if c != feed.KEY]
     return reconcile.pair_mismatches(snapshot, gold, key, key, others).select(
@@ -640,7 +636,7 @@ def keyed_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rows_equal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct ten-column rows found on only one side of the clean snapshot
     and the scored Gold rows without ``cluster_id``, with the side."""
-    snapshot, gold, _ = _staged(spark, tables_dir, "rows-equal")
+    snapshot, gold, _ = _staged(spark, tables_dir, new_run_dir(spark, "rows-equal"))
     return reconcile.one_sided_rows(snapshot.select(*feed.CLEAN_NAMES), gold.select(*feed.CLEAN_NAMES))
 
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerflow import feed
 from ledgerflow.operators import cleanse
@@ -18,23 +19,37 @@ from ledgerflow.workspace import new_run_dir, read_table, scratch_dir, stage, wa
 LAYERS = "retail_layers"
 
 
-def delivered_files_to_gold(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+@dataclass
+class Delivery:
+    """What became of the delivered files: their scored ``records`` with file and place, whether
+    these were ``published`` as Gold, and the report of the gate that decided it."""
+
+    records: DataFrame
+    published: bool
+    gate: list[tuple[str, int, bool]]
+
+
+def deliver(spark: SparkSession, tables_dir: str, root: str | None = None) -> Delivery:
     """Load, validate and score all delivered files; publish Silver and, if its gate passes, Gold.
 
-    Returns the scored records with the file and place they came from.  A
-    refusal by the Gold gate is logged with the failed check and leaves the
-    published Gold table as it was.  Give the ``root`` folder of an earlier run
-    to load only what has been delivered since.
+    A refusal by the Gold gate leaves the published Gold table as it was.  Loaded
+    records stay below ``root``; give that of an earlier run to load only what has
+    been delivered since.
     """
-    root = root or new_run_dir(spark, "delivered")
-    records = bronze_incremental_append(spark, tables_dir, root)
+    records = bronze_incremental_append(spark, tables_dir, root or new_run_dir(spark, "delivered"))
     warehouse, model = Warehouse(spark, warehouse_dir(spark)), published_model(spark, tables_dir)
-    origin = ("source_file", "record_number")
     with scratch_dir(spark, "delivered") as work:
         silver = run_silver(spark, records, warehouse, f"{work}/silver")
-        run_gold(spark, silver.clean, warehouse, f"{work}/gold", model=model)
-        scored = mdl.assign(cleanse.route_clean(silver.validated, origin), model, "cluster_id")
-        return stage(scored.select(*origin, *feed.GOLD_NAMES), f"{new_run_dir(spark, 'scored')}/records")
+        gold = run_gold(spark, silver.clean, warehouse, f"{work}/gold", model=model)
+    warehouse.drop_refused()
+    origin = ("source_file", "record_number")
+    scored = mdl.assign(cleanse.clean_of(records, origin), model, "cluster_id").select(*origin, *feed.GOLD_NAMES)
+    return Delivery(scored, gold.published, gold.gate)
+
+
+def delivered_files_to_gold(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The scored records of all delivered files; ``deliver`` also tells which gate check refused them."""
+    return deliver(spark, tables_dir, root).records
 
 
 def published_data_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,7 +63,7 @@ def published_data_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame
                 (raw.select(*feed.FEED_NAMES), LAYERS, "bronze", "Feed records as received", texts),
                 (cleanse.route_clean(validated), LAYERS, "clean", "Validated, typed and defaulted purchases", feed.CLEAN_DESCRIPTIONS),
                 (cleanse.route_rejected(validated), LAYERS, "rejected", "Records that failed validation, with every reason", feed.REJECTED_DESCRIPTIONS),
-                (gold_from_latest(spark, tables_dir), LAYERS, "gold", "Newest version of each purchase with its segment", feed.GOLD_DESCRIPTIONS),
+                (gold_from_latest(spark, tables_dir, f"{work}/upsert"), LAYERS, "gold", "Newest version of each purchase with its segment", feed.GOLD_DESCRIPTIONS),
             ]
         )
     rows = [

@@ -207,8 +207,9 @@ def silver_rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silver_publish_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four gate checks over a freshly staged split."""
     raw = raw_of(spark, tables_dir)
-    validated = stage(cleanse.validate(raw), f"{new_run_dir(spark, 'silver-gate')}/validated")
-    return publish_gate(raw, validated, cleanse.route_clean(validated), cleanse.route_rejected(validated))
+    with scratch_dir(spark, "silver-gate") as work:
+        validated = stage(cleanse.validate(raw), f"{work}/validated")
+        return checks.kept(publish_gate(raw, validated, cleanse.route_clean(validated), cleanse.route_rejected(validated)))
 
 
 def silver_assertions_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,15 +36,20 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has made."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 @contextmanager
 def scratch_dir(spark: SparkSession, job: str) -> Iterator[str]:
     """A new folder for what only this run of ``job`` reads, removed at its end."""
     path = new_run_dir(spark, job)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     try:
         yield path
     finally:
-        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        remove(spark, path)
 
 
 def warehouse_dir(spark: SparkSession) -> str:

@@ -77,8 +77,8 @@ def test_damaged_files_are_not_published(spark, data_dir, work):
     """The gate sees the written rows, here with one lost on the way."""
 
     class Lossy(Warehouse):
-        def write_version(self, df, layer, name):
-            return super().write_version(df.limit(df.count() - 1) if name == gold.GOLD_TABLE else df, layer, name)
+        def write(self, df, name, path):
+            return super().write(df.limit(df.count() - 1) if name == gold.GOLD_TABLE else df, name, path)
 
     clean = gold.clean_of(spark, f"{data_dir}/sf0.001").dropDuplicates(["transaction_id"])
     model = gold.published_model(spark, f"{data_dir}/sf0.001")
@@ -87,6 +87,60 @@ def test_damaged_files_are_not_published(spark, data_dir, work):
     assert {name: n for name, n, _ in run.gate if n} == {"row_count": 1, "rows_equal": 1}
 
 
+def test_segments_and_model_change_in_one_step(spark, data_dir, work):
+    class Stopping(Warehouse):
+        """Stops after the first change to the catalog."""
+
+        def _point(self, layer, name, query, comment):
+            super()._point(layer, name, query, comment)
+            raise KeyboardInterrupt
+
+    clean = gold.clean_of(spark, f"{data_dir}/sf0.001").dropDuplicates(["transaction_id"])
+    old = gold.published_model(spark, f"{data_dir}/sf0.001")
+    new = old.with_centers({1: 40.0, 2: 50.0})
+
+    def pair(warehouse):
+        rows = warehouse.read(gold.GOLD, gold.GOLD_TABLE)
+        model = gold.mdl.load_model(warehouse.read(gold.GOLD, gold.CENTROIDS_TABLE), warehouse.read(gold.GOLD, gold.FEATURE_INFO_TABLE))
+        assert counted(rows) == counted(gold.segments(rows.select(*feed.CLEAN_NAMES), model))
+        return {c.centroid_id: c.center for c in model.centroids}
+
+    whole = Warehouse(spark, f"{work}/tables")
+    assert gold.run_gold(spark, clean, whole, f"{work}/a", model=old).published
+    before, rows = pair(whole), whole.read(gold.GOLD, gold.GOLD_TABLE)
+    was = counted(rows)
+    with pytest.raises(KeyboardInterrupt):
+        gold.run_gold(spark, clean.limit(500), Stopping(spark, f"{work}/tables"), f"{work}/b", model=new)
+    assert pair(whole) == before | {1: 40.0, 2: 50.0} and whole.read(gold.GOLD, gold.GOLD_TABLE).count() == 500
+    assert counted(rows) == was  # what was read before stays
+
+
+def test_a_table_stays_readable_while_its_columns_change(spark, work):
+    warehouse = Warehouse(spark, work)
+    old = warehouse.publish(spark.range(3), "shop_layer", "changing", "Old", {"id": "The id's"})
+    warehouse.publish(spark.range(2).select(F.lit("x").alias("name"), "id"), "shop_layer", "changing", "New")
+    found = warehouse.read("shop_layer", "changing")
+    assert (found.columns, found.count(), old.count()) == (["name", "id"], 2, 3)
+    assert [c.description for c in spark.catalog.listColumns("shop_layer.changing")] == [None, None]
+    assert spark.catalog.getTable("shop_layer.changing").description == "New"
+
+
+def test_delivery_tells_what_refused_it_and_leaves_no_copies(spark, data_dir, monkeypatch, work):
+    monkeypatch.setattr("ledgerflow.workspace.shared_dir", lambda spark: f"{work}/shared")
+    for name in ("feed_columns", "model_centroids", "model_feature_info"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").write.parquet(f"{work}/{name}.parquet")
+    # Made-up files: the second sends T1 again.
+    header = ",".join(feed.FEED_NAMES)
+    files = [(f"{i}.csv", f"{header}\nT1,C1,2025-01-01,2025-01-02,{i}.00,Toys,TRUE\nT{i},C2,NULL,2025-01-02,3,Toys,TRUE\n") for i in (2, 3)]
+    table = spark.createDataFrame(files, "file_name string, content string").withColumn("arrived_at", F.lit("2026-01-01").cast("timestamp"))
+    table.write.parquet(f"{work}/feed_files.parquet")
+    found = layers.deliver(spark, work, f"{work}/loaded")
+    assert (found.published, [name for name, _, passed in found.gate if not passed]) == (False, ["gold_unique_ids"])
+    assert os.listdir(f"{work}/shared/runs") == []
+    assert not any(files for _, _, files in os.walk(f"{work}/shared/warehouse/{gold.GOLD}"))
+    assert found.records.count() == 4
+
+
 def test_silver_leaves_no_staged_rows(spark, data_dir, monkeypatch, work):
     monkeypatch.setattr("ledgerflow.workspace.new_run_dir", lambda spark, job: f"{work}/{job}")
     assert silver.silver_clean(spark, f"{data_dir}/sf0.001").count()
