@@ -3,10 +3,15 @@
 Lines are compared by hash, and winnowing keeps few of the hashes.  Each line
 starts a *gram*, the fewest lines from there on with ``GRAM_WORDS`` words.
 Among the grams that start within the next ``RUN_WORDS - GRAM_WORDS`` words,
-the one with the smallest hash is a fingerprint.  Equal runs have equal
-fingerprints, so every repeated run of ``RUN_WORDS`` words has one in common
-with its first occurrence.  From there the match is extended line by line both
-ways, as far as the next fingerprint that repeats, which extends its own match.
+the one with the smallest hash is a fingerprint.  Equal runs of ``RUN_WORDS``
+words have equal fingerprints, so only runs around a fingerprint that repeats
+can repeat.
+
+Such a match is extended both ways: to the fewest lines with ``RUN_WORDS`` words
+that begin at its first line, and to the fewest that end at each line.  Every
+line of a longer repeated run lies in one of these.  Each is looked up by its
+own hash, so that it is compared with its own first occurrence, whatever stands
+around that.
 """
 
 from __future__ import annotations
@@ -18,56 +23,73 @@ from ledgerflow.llm.storage import settle
 
 GRAM_WORDS = 40
 RUN_WORDS = 50
+#: Scripts that do not put spaces between words; two of their characters count as a word.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """(doc_id, place, n, hash, words) of each line with a word; ``place`` counts all lines, ``n`` these."""
+    """(doc_id, place, n, hash, begin, end) of each line with a word.
+
+    ``place`` counts all lines and ``n`` these; ``begin`` and ``end`` count the
+    words of the document before the line and up to its end.
+    """
     line = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line")).where(F.trim(F.translate("line", "\t\r\f\x0b", "    ")) != "")
     spaces = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
-    hashed = line.select("doc_id", "place", F.xxhash64("line").alias("hash"), (spaces + 1).cast("long").alias("words"))
-    return hashed.withColumn("n", F.row_number().over(Window.partitionBy("doc_id").orderBy("place")))
+    # Characters of these scripts have three bytes in UTF-8.
+    unspaced = F.when(F.octet_length("line") >= F.length("line") + 4, F.floor(F.regexp_count("line", F.lit(UNSPACED)) / 2)).otherwise(0)
+    hashed = line.select("doc_id", "place", F.xxhash64("line").alias("hash"), (spaces + 1 + unspaced).cast("long").alias("words"))
+    so_far = Window.partitionBy("doc_id").orderBy("place")
+    numbered = hashed.withColumns({"n": F.row_number().over(so_far), "end": F.sum("words").over(so_far.rowsBetween(Window.unboundedPreceding, 0))})
+    return numbered.select("doc_id", "place", "n", "hash", (F.col("end") - F.col("words")).alias("begin"), "end")
+
+
+def _ahead(words: int):
+    """The lines that begin within the next ``words`` words."""
+    return Window.partitionBy("doc_id").orderBy("begin").rangeBetween(0, words)
 
 
 def _fingerprints(lines: DataFrame) -> DataFrame:
-    """(doc_id, n, gram) of the selected grams."""
-    so_far = Window.partitionBy("doc_id").orderBy("n").rowsBetween(Window.unboundedPreceding, -1)
-    at = lines.withColumn("at", F.coalesce(F.sum("words").over(so_far), F.lit(0)))
-    ahead = lambda words: Window.partitionBy("doc_id").orderBy("at").rangeBetween(0, words)
-    in_gram = ahead(GRAM_WORDS - 1)
-    grams = at.select("doc_id", "n", "at", F.xxhash64(F.collect_list("hash").over(in_gram)).alias("gram"), F.sum("words").over(in_gram).alias("words"))
-    grams = grams.where(F.col("words") >= GRAM_WORDS)
-    chosen = grams.select("doc_id", F.min(F.struct("gram", "n")).over(ahead(RUN_WORDS - GRAM_WORDS)).alias("least"))
-    return chosen.select("doc_id", "least.n", "least.gram").distinct()
+    """(doc_id, n, at, gram): the fingerprint of a run that begins at line ``n``, and the line where the gram begins."""
+    in_gram = _ahead(GRAM_WORDS - 1)
+    grams = lines.select("doc_id", "n", "begin", F.xxhash64(F.collect_list("hash").over(in_gram)).alias("gram"), F.max("end").over(in_gram).alias("until"))
+    grams = grams.where(F.col("until") - F.col("begin") >= GRAM_WORDS)
+    least = F.min(F.struct("gram", "n")).over(_ahead(RUN_WORDS - GRAM_WORDS))
+    return grams.select("doc_id", "n", least.alias("least")).select("doc_id", "n", F.col("least.n").alias("at"), "least.gram")
+
+
+def _runs(lines: DataFrame, begins: DataFrame) -> DataFrame:
+    """(doc_id, run, n, last): shortest runs of ``RUN_WORDS`` words, by their hash, that start at a line of ``begins``."""
+    marked = begins.select("doc_id", "n", F.lit(True).alias("begins"))
+    near = lines.join(begins.select("doc_id").distinct(), "doc_id").join(marked, ["doc_id", "n"], "left")
+    ahead = _ahead(RUN_WORDS - 1)
+    behind = Window.partitionBy("doc_id").orderBy("end").rangeBetween(1 - RUN_WORDS, 0)
+
+    def run(over):
+        edges = (F.min("n").over(over).alias("n"), F.max("n").over(over).alias("last"))
+        words = F.max("end").over(over) - F.min("begin").over(over)
+        return F.struct(F.xxhash64(F.collect_list("hash").over(over)).alias("run"), *edges, words.alias("words"), F.first("begins").over(over).alias("begins"))
+
+    found = near.select("doc_id", run(ahead).alias("a"), run(behind).alias("b")).select("doc_id", F.inline(F.array("a", "b")))
+    return found.where(F.col("begins") & (F.col("words") >= RUN_WORDS)).select("doc_id", "run", "n", "last").distinct()
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """The lines to remove: (doc_id, place), ``place`` from 0.
 
-    The first occurrence, by ``doc_id`` and line, is never listed.  Lines
-    without a word are neither compared nor listed, so a run may stretch over them.
+    These are all lines of runs with ``RUN_WORDS`` words or more that also begin
+    earlier, by ``doc_id`` and line.  Runs may overlap, and stretch over lines
+    without a word, which are neither compared nor listed.
     """
     lines = settle(_lines(documents))
     prints = settle(_fingerprints(lines))
-    first = settle(prints.groupBy("gram").agg(F.min(F.struct("doc_id", "n")).alias("first"), F.count("*").alias("times")).where("times > 1"))
-    # Within a document the occurrence before is the partner, which keeps periodic texts on one alignment.
-    before = F.lag("n").over(Window.partitionBy("gram", "doc_id").orderBy("n"))
-    matches = prints.withColumn("before", before).join(first, "gram")
-    partner, shift = F.when(F.col("before").isNull(), F.col("first.doc_id")).otherwise(F.col("doc_id")), F.col("n") - F.coalesce("before", "first.n")
-    matches = matches.select("doc_id", "n", partner.alias("source"), shift.alias("shift")).where("source < doc_id or shift > 0")
-
-    row = Window.partitionBy("doc_id").orderBy("n")
-    reach = F.sequence(F.coalesce(F.lag("n").over(row), F.lit(1)), F.coalesce(F.lead("n").over(row), F.col("last")))
-    last = lines.groupBy("doc_id").agg(F.max("n").alias("last"))
-    spread = matches.join(last, "doc_id").select("doc_id", F.col("n").alias("anchor"), "source", "shift", reach.alias("reach"))
-    spread = spread.withColumn("n", F.explode("reach")).drop("reach")
-    own = lines.select("doc_id", "n", "place", "hash")
-    other = lines.select(F.col("doc_id").alias("source"), F.col("n").alias("m"), F.col("hash").alias("other"))
-    pairs = spread.join(own, ["doc_id", "n"]).withColumn("m", F.col("n") - F.col("shift")).join(other, ["source", "m"], "left")
-    differs, match = ~F.coalesce(F.col("hash") == F.col("other"), F.lit(False)), Window.partitionBy("doc_id", "anchor")
-    left = F.max(F.when(differs & (F.col("n") < F.col("anchor")), F.col("n"))).over(match)
-    right = F.min(F.when(differs & (F.col("n") > F.col("anchor")), F.col("n"))).over(match)
-    ends = pairs.select("doc_id", "n", "place", left.alias("left"), right.alias("right"))
-    return ends.where("(left is null or n > left) and (right is null or n < right)").select("doc_id", "place").distinct()
+    repeated = prints.select("doc_id", "at", "gram").distinct().groupBy("gram").agg(F.count("*").alias("times")).where("times > 1")
+    runs = settle(_runs(lines, settle(prints.join(repeated, "gram", "left_semi").select("doc_id", "n"))))
+    first = runs.groupBy("run").agg(F.min(F.struct("doc_id", "n")).alias("first"), F.count("*").alias("times")).where("times > 1")
+    later = runs.join(first, "run").where(F.struct("doc_id", "n") > F.col("first"))
+    later = settle(later.groupBy("doc_id", "n").agg(F.max("last").alias("last")))
+    reach = F.max("last").over(Window.partitionBy("doc_id").orderBy("n"))
+    near = lines.select("doc_id", "n", "place").join(later.select("doc_id").distinct(), "doc_id").join(later, ["doc_id", "n"], "left")
+    return near.withColumn("reach", reach).where("reach >= n").select("doc_id", "place")
 
 
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:

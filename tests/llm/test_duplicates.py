@@ -1,6 +1,8 @@
 import random
 import re
 
+import pytest
+
 from ledgerflow.llm.components import connected_components
 from ledgerflow.llm.decontaminate import find_contained
 from ledgerflow.llm.line_dedup import remove_repeated_lines
@@ -85,6 +87,54 @@ def test_repeated_runs_of_lines_lose_later_copies(docs, words, odd):
     assert remove_repeated_lines(docs(texts).where("false")).count() == 0
 
 
+def without_repeated_runs(texts, count):
+    """Drop all lines of runs of 50 words that also begin earlier, looking at every run."""
+    first, kept = {}, []
+    for d, text in enumerate(texts):
+        lines = (text or "").split("\n")
+        filled = [i for i, line in enumerate(lines) if line.strip()]
+        gone = set()
+        for a in range(len(filled)):
+            total = 0
+            for b in range(a, len(filled)):
+                total += count(lines[filled[b]])
+                if total >= 50 and first.setdefault(tuple(lines[i] for i in filled[a : b + 1]), (d, a)) < (d, a):
+                    gone.update(filled[a : b + 1])
+        kept.append("\n".join(line for i, line in enumerate(lines) if i not in gone))
+    return [k if t is not None else None for k, t in zip(kept, texts)]
+
+
+@pytest.mark.parametrize("most", [1, 12, 70])  # words in a line
+def test_repeated_lines_equal_brute_force(docs, words, most):
+    rng = random.Random(most)
+    lines = [" ".join(words(rng.randint(1, most), s)) for s in range(300)]
+    texts = []
+    for _ in range(60):
+        text = rng.choices(lines, k=rng.randint(0, 8))
+        for _ in range(rng.randint(0, 3)):
+            at, n = rng.randrange(300), rng.randint(1, 240 // most + 2)
+            text += [*lines[at : at + n], *rng.choices(["", *lines], k=2)]
+        texts.append("\n".join(text))
+    texts += ["\n".join(lines[:1] * 120), "\n".join((lines[:3] * 60))]
+    found = [r["text"] for r in remove_repeated_lines(docs(texts)).orderBy("doc_id").collect()]
+    expected = without_repeated_runs(texts, lambda line: line.count(" ") + 1)
+    assert found == expected and sum(a != b for a, b in zip(texts, expected)) > 10
+
+
+def test_a_longer_copy_of_a_copy_goes_whole(docs, words):
+    groups = [words(55, s) for s in range(40)]
+    texts = [t for g in groups for t in ("\n".join(g[:50]), "\n".join(g), "\n".join(g))]
+    found = [r["text"] for r in remove_repeated_lines(docs(texts)).orderBy("doc_id").collect()]
+    assert found == [t for g in groups for t in ("\n".join(g[:50]), "\n".join(g[50:]), "")]
+
+
+def test_lines_without_spaces_count_by_their_characters(docs):
+    rng = random.Random(1)
+    lines = ["".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(60)) for _ in range(30)]
+    found = [r["text"] for r in remove_repeated_lines(docs(["\n".join(lines), "\n".join(lines[3:]), lines[5]])).orderBy("doc_id").collect()]
+    assert found == ["\n".join(lines), "", lines[5]]
+
+
 def test_repeated_bytes_equal_brute_force(docs, words, odd):
     shared = " ".join(words(40, 80))
     texts = odd + [f"{shared} tail", f"é{shared[3:150]}", "ab" * 300, "x" * 99, "y" * 101, "z" + "y" * 99, shared[:99], f"{shared}{shared}", " ".join(words(3000, 81))]
