@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.kmeans import stage_sparse
 from ledgerflow.workspace import stage
 
 ATTEMPTS = 5
@@ -40,12 +40,19 @@ def segment_customers(clean: DataFrame, work_dir: str, k: int) -> DataFrame:
     stats = rolled.agg(F.avg("average_amount").alias("mean"), F.stddev_samp("average_amount").alias("stddev")).first()
     categories = sorted(r[0] for r in rolled.select(F.explode("category_shares.category")).distinct().collect())
     z = (F.col("average_amount") - stats["mean"]) / stats["stddev"] if stats["stddev"] else F.lit(0.0)
-    shares = F.map_from_entries("category_shares")
-    parts = F.transform(F.lit(categories), lambda c: F.coalesce(F.try_element_at(shares, c), F.lit(0.0))) if categories else F.array()
-    described = rolled.withColumn("parts", F.concat(F.array(z), parts))
-    if described.select("parts").distinct().limit(k).count() < k:
+    # A customer's vector holds its own categories only.
+    known = spark.createDataFrame([(c, i) for i, c in enumerate(categories, 1)], "category string, place int")
+    parts = rolled.select("customer_id", F.inline("category_shares")).join(known, "category")
+    parts = parts.groupBy(F.col("customer_id").alias("of")).agg(F.array_sort(F.collect_list(F.struct("place", "share"))).alias("parts"))
+    described = rolled.withColumn("z", z).join(parts, F.col("customer_id").eqNullSafe(F.col("of")), "left")
+    described = described.select(
+        *rolled.columns,
+        F.concat(F.array(F.lit(0)), F.coalesce("parts.place", F.array().cast("array<int>"))).alias("places"),
+        F.concat(F.array("z"), F.coalesce("parts.share", F.array().cast("array<double>"))).alias("values"),
+    )
+    data = stage_sparse(described, "places", "values", len(categories) + 1, f"{work_dir}/features")
+    if data.select("average_amount", "category_shares").distinct().limit(k).count() < k:
         raise ValueError(f"too few distinct customers for {k} segments")
-    data = stage(described.select("*", array_to_vector("parts").alias("features")).drop("parts"), f"{work_dir}/features")
     model = _fit(data, k)
     centroids = [(i + 1, float(c[0]), [(name, float(v)) for name, v in zip(categories, c[1:])]) for i, c in enumerate(model.clusterCenters())]
     kinds = "cluster_id long, average_amount double, category_shares array<struct<category:string,share:double>>"

@@ -80,6 +80,16 @@ def monthly_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.monthly_sales(silver_upsert_latest(spark, tables_dir))
 
 
+def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers by the month of their first purchase: who buys again, and for how much."""
+    return history.customer_cohorts(silver_upsert_latest(spark, tables_dir))
+
+
+def sales_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each purchase month's sales as they stood at every month end."""
+    return history.sales_revisions(raw_of(spark, tables_dir))
+
+
 def category_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item categories that differ only in case, white space or Unicode form, which the model takes for different ones."""
     weights = read_table(spark, tables_dir, "model_centroids").select(F.explode("categorical_value").alias("w"))

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow import feed
 from ledgerflow.operators import checks, cleanse, kmeans
@@ -144,6 +145,19 @@ def test_trained_model_laws(spark, data_dir, work):
         assert sum(c.weights.values()) == pytest.approx(1.0)
 
 
+def test_many_categories_are_held_sparsely(spark, work):
+    n = 100_000
+    rows = spark.range(n).select((F.col("id") % 7 + 1).cast("decimal(38,9)").alias("amount"), F.concat(F.lit("c"), "id").alias("item_category"), F.lit(1).alias("weight"))
+    vectors = rows.withColumn("item_category", F.when(F.col("amount") > 1, F.col("item_category")))
+    enc = kmeans.Encoding(vectors)
+    found = enc.sparse(vectors, f"{work}/sparse").select("amount", "item_category", "features")
+    assert found.count() == n
+    for r in [*found.limit(20).collect(), *found.where("item_category is null").limit(2).collect()]:
+        wanted = {0: pytest.approx(enc.z_of(r["amount"]))} | ({enc.categories.index(r["item_category"]) + 1: 1.0} if r["item_category"] else {})
+        assert r["features"].size == len(enc.categories) + 1
+        assert dict(zip(r["features"].indices.tolist(), r["features"].values.tolist())) == wanted
+
+
 def test_input_guard_catches_identical_rows(spark):
     report = {r["check"]: r["violations"] for r in gold.input_guard(clean_frame(spark, [(5, "Books")] * 4)).collect()}
     assert report == {"min_rows": 0, "min_distinct_vectors": 3, "valid_features": 0}
