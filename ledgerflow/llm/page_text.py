@@ -3,11 +3,14 @@
 The pages of a host are merged into a style tree, whose nodes are element
 paths such as ``body/div.menu/ul/li``.  A node whose text is the same on most
 pages has a low entropy and is part of the site's frame; a node with different
-text everywhere is content.  Where a host has too few pages to tell, the merged
-tree of all hosts answers.  Element and class names that state their purpose
-(``nav``, ``article``, ``advert``) count as presentation: they settle what the
-entropy of a small or repetitive site cannot.  Branches of low importance are
-then removed from each page.
+text everywhere is content.  The fewer blocks a host has of a node, the more the
+merged tree of all hosts counts.
+
+Frames can differ on every page too, as adverts and reader comments do, and an
+article may be printed twice.  So an element that states its purpose (``nav``,
+``article``, ``class=advert``) weighs on the importance of what it holds.  An
+element around the whole article states nothing, whatever it is called.
+Branches of low importance are then removed from each page.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,8 +28,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.storage import settle
 
-#: A host's own entropy counts from this many blocks of a node on.
-ENOUGH = 30
+#: The entropy over all hosts counts as much as this many blocks of a host's own.
+COMMON_BLOCKS = 30
 LEAST_IMPORTANCE = 0.3
 TREE_ROWS = 100_000
 
@@ -42,14 +46,51 @@ _EMPTY = frozenset("area base br col embed hr img input link meta param source t
 _SIBLINGS = {**{x: ("p",) for x in "p div ul ol dl table h1 h2 h3 h4 h5 h6 pre blockquote section article aside nav header footer form main hr figure address".split()}, "li": ("li", "p"), "dt": ("dt", "dd", "p"), "dd": ("dt", "dd", "p"), "tr": ("tr", "td", "th", "p"), "td": ("td", "th", "p"), "th": ("td", "th", "p"), "option": ("option",)}
 _BOUNDARY = frozenset("article aside body div footer form header main nav ol section table td th ul".split())
 
-#: Names, as whole words of an element, class, id or role, that mark a site's frame.
+#: Names of elements, classes, ids and roles that mark a site's frame.
 FRAME = (
     "nav navbar navigation menu menubar breadcrumb breadcrumbs footer aside sidebar form search login button dialog modal popup "
     "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent notice alert newsletter subscribe "
     "share sharing social related recommended comment comments respond reply replies pagination pager widget copyright"
 ).split()
-_FRAME = rf"(?i)(^|[/. _-])({'|'.join(FRAME)})($|[/. _-])|^(?!.*(article|main)/).*(^|[/. _-])(header|masthead)($|[/. _-])"
-_CONTENT = r"(?i)(^|/)(article|main)($|[/.])"
+#: Names that do so outside an article only.
+HEAD = ["header", "masthead"]
+#: ``has-sidebar`` and the like speak of something beside the element.
+_PART = r"(?:^|(?<![-_ .](?:no))(?<![-_ .](?:has))(?<![-_ .](?:with))[-_ .])"
+
+
+def _named(names: list[str]) -> re.Pattern:
+    return re.compile(rf"{_PART}(?:{'|'.join(names)})(?=$|[-_ .])", re.IGNORECASE)
+
+
+_FRAME, _HEAD = _named(FRAME), _named(HEAD)
+
+
+@lru_cache(1 << 14)
+def _purpose(element: str) -> str:
+    """What the names of one element say: ``article``, ``frame``, ``head`` or nothing."""
+    tag, _, names = element.partition(".")
+    if tag in ("html", "body"):
+        return ""
+    if tag in ("article", "main"):  # only a whole name outweighs the element itself
+        return "frame" if {*names.lower().split()} & {*FRAME} else "article"
+    return "frame" if _FRAME.search(element) else "head" if _HEAD.search(element) else ""
+
+
+def mark_nodes(paths: set[str]) -> dict[str, str]:
+    """What the elements around each node of a page say about it: ``+`` for an article, ``-`` for a frame, or nothing."""
+    nodes = {path: path.split("/") for path in paths}
+    says = {path: [_purpose(x) for x in node] for path, node in nodes.items()}
+    articles = {tuple(node[: len(node) - says[path][::-1].index("article")]) for path, node in nodes.items() if "article" in says[path]}
+
+    def mark(node: list[str], says: list[str]) -> str:
+        for i, said in enumerate(says):
+            if said == "frame" or said == "head" and "article" not in says[:i]:
+                around = tuple(node[: i + 1])
+                if not articles or any(x[: i + 1] != around for x in articles):
+                    return "-"
+        return "+" if "article" in says else ""
+
+    return {path: mark(node, says[path]) for path, node in nodes.items()}
 
 
 def page_blocks(page: str) -> list[tuple[str, str]]:
@@ -98,6 +139,13 @@ def page_blocks(page: str) -> list[tuple[str, str]]:
     return blocks
 
 
+def _marked_blocks(page: str | None) -> list[tuple[str, str]]:
+    """The blocks of a page, each path with its mark before it."""
+    blocks = page_blocks(page or "")
+    marks = mark_nodes({path for path, _ in blocks})
+    return [(marks[path] + path, text) for path, text in blocks]
+
+
 def _tree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(host, path, text, n): how often a node has a text, which is given by its hash."""
     counts: Counter = Counter()
@@ -109,7 +157,7 @@ def _tree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for host, page in zip(batch.column("host"), batch.column("html")):
             host = host.as_py()
-            counts.update((host, path, _digest(text)) for path, text in page_blocks(page.as_py() or ""))
+            counts.update((host, path, _digest(text)) for path, text in _marked_blocks(page.as_py()))
             if len(counts) >= TREE_ROWS:
                 yield rows()
                 counts.clear()
@@ -134,8 +182,8 @@ def frame_branches(pages: DataFrame) -> DataFrame:
     own = _entropy(tree, "host", "path")
     everywhere = _entropy(tree, "path").select("path", F.col("entropy").alias("common"))
     nodes = own.join(everywhere, "path")
-    entropy = F.when(F.col("blocks") >= ENOUGH, F.col("entropy")).otherwise(F.col("common"))
-    importance = F.when(F.col("path").rlike(_FRAME), 0.0).when(F.col("path").rlike(_CONTENT), 1.0).otherwise(entropy)
+    entropy = (F.col("entropy") * F.col("blocks") + F.col("common") * COMMON_BLOCKS) / (F.col("blocks") + COMMON_BLOCKS)
+    importance = F.when(F.col("path").startswith("-"), entropy / 4).when(F.col("path").startswith("+"), (1 + entropy) / 2).otherwise(entropy)
     return nodes.where(importance < LEAST_IMPORTANCE).groupBy("host").agg(F.collect_list("path").alias("frame"))
 
 
@@ -144,7 +192,7 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = []
         for page, frame in zip(batch.column("html"), batch.column("frame")):
             dropped = set(frame.as_py() or ())
-            texts.append("\n".join(text for path, text in page_blocks(page.as_py() or "") if path not in dropped))
+            texts.append("\n".join(text for path, text in _marked_blocks(page.as_py()) if path not in dropped))
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 

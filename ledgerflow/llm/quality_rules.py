@@ -1,11 +1,13 @@
 """Quality rules: length, repetition and the perplexity of a language model.
 
 The model is an interpolated modified Kneser-Ney model of byte sequences up to
-length ``ORDER``.  Spark counts the sequences of the whole corpus.  Sequences
-rarer than one in ``2**RARE_BITS`` of their order are left to the shorter
-ones, so that no order keeps more than ``2**RARE_BITS`` entries however large
-the corpus is.  The entries are kept in sorted arrays, in which a task finds
-the distinct sequences of many texts at once.
+length ``ORDER``.  Spark counts the sequences of the whole corpus and keeps all
+of them in a table with their costs in bits.
+
+Most places of a text hold a frequent sequence.  Those that make up at least
+one in ``2**FREQUENT_BITS`` places of the corpus, so that many at most, go to
+every task as sorted arrays.  The others are joined to the table; as each of
+them is rare, no join key is hot.
 
 A language's texts have typical bits per byte.  Texts far above are noise or
 another language, texts far below repeat themselves; both are rejected.
@@ -14,7 +16,6 @@ another language, texts far below repeat themselves; both are rejected.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from ledgerflow.llm.statistics import text_counts
 from ledgerflow.llm.storage import settle
 
 ORDER = 5
-RARE_BITS = 20
+FREQUENT_BITS = 22
 #: The band of a language reaches this many interquartile ranges beyond its quartiles,
 #: and further for short texts, whose mean varies more: twice as far at a third of ``STEADY_WORDS``.
 REACH = 3.0
@@ -75,42 +76,22 @@ def _count(batches: Batches) -> Batches:
         yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in _merge(parts)], ["gram", "n"])
 
 
-@dataclass
-class ByteModel:
-    """For each order: sorted sequences with their discounted share, and sorted contexts with the share left to shorter ones."""
-
-    grams: list[tuple[np.ndarray, np.ndarray]]
-    contexts: list[tuple[np.ndarray, np.ndarray]]
-    whole: tuple[np.ndarray, np.ndarray] | None = None
-
-    def probability(self, grams: np.ndarray) -> np.ndarray:
-        """The probability of each sequence's last byte after the bytes before it."""
-        p = np.full(len(grams), 1 / 256)
-        for order in range(1, ORDER + 1):
-            key = grams & U64((1 << 8 * order) - 1)
-            p = _look_up(*self.contexts[order - 1], key >> U64(8), 1.0) * p + _look_up(*self.grams[order - 1], key, 0.0)
-        return p
-
-    def bits(self, part: Slice) -> np.ndarray:
-        """Mean bits per byte of each text, 0 for an empty one."""
-        if self.whole is None:
-            keys = self.grams[-1][0]
-            self.whole = keys, -np.log2(self.probability(keys))
-        keys = np.sort((_sequences(part) << U64(14)) | np.repeat(np.arange(part.n), np.diff(part.offsets)).astype(np.uint64))
-        grams = keys >> U64(14)
-        heads = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]])) if len(grams) else np.zeros(0, np.int64)
-        cost = _look_up(*self.whole, grams[heads], -1.0)
-        rare = cost < 0
-        cost[rare] = -np.log2(self.probability(grams[heads][rare]))
-        total = np.bincount((keys & U64((1 << 14) - 1)).astype(np.int64), weights=np.repeat(cost, np.diff(np.append(heads, len(keys)))), minlength=part.n)
-        return total / np.maximum(np.diff(part.offsets), 1)
-
-
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
-    if not len(keys):
-        return np.full(len(wanted), missing)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], missing)
+def _known_bits(part: Slice, keys: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The summed bits of each text's sequences that are in ``keys``, and a list of its others."""
+    rows = np.repeat(np.arange(part.n), np.diff(part.offsets))
+    found = _sequences(part)
+    if len(keys):
+        order = np.argsort(found)  # neighbouring look-ups are much faster
+        found, rows = found[order], rows[order]
+        at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
+        known = keys[at] == found
+        total = np.bincount(rows[known], weights=bits[at[known]], minlength=part.n)
+        found, rows = found[~known], rows[~known]
+    else:
+        total = np.zeros(part.n)
+    others = found[np.argsort(rows, kind="stable")].view(np.int64)
+    ends = np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=part.n))])
+    return total, pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(others))
 
 
 def _discount(n: Column, seen: dict[int, int]) -> Column:
@@ -121,26 +102,31 @@ def _discount(n: Column, seen: dict[int, int]) -> Column:
     return F.when(n == 1, least[0]).when(n == 2, least[1]).otherwise(least[2])
 
 
-def train_byte_model(documents: DataFrame) -> ByteModel:
-    """Count all texts and build the model."""
-    counts = settle(documents.select("text").mapInArrow(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")))
-    grams, contexts = [], []
-    for order in range(ORDER, 0, -1):
-        seen = {r["n"]: r["k"] for r in counts.where("n <= 4").groupBy("n").agg(F.count("*").alias("k")).collect()}
-        total = counts.agg(F.sum("n")).first()[0] or 0
-        after = Window.partitionBy(F.shiftright("gram", 8))  # at most 256 rows
-        share = (F.col("n") - _discount(F.col("n"), seen)) / F.sum("n").over(after)
-        kept = counts.withColumn("share", share).where(F.col("n") * (1 << RARE_BITS) >= total)
-        rows = kept.select("gram", "share").toArrow()
-        key, value = rows.column("gram").to_numpy().astype(np.uint64), rows.column("share").to_numpy()
-        by = np.argsort(key)
-        key, value = key[by], value[by]
-        grams.insert(0, (key, value))
-        context, at = np.unique(key >> U64(8), return_inverse=True)
-        contexts.insert(0, (context, 1 - np.bincount(at, weights=value, minlength=len(context))))
+def sequence_bits(documents: DataFrame) -> DataFrame:
+    """(gram, n, bits) of every sequence in the texts: how often it occurs, and what its last byte costs after the others.
+
+    A sequence is a number whose lowest byte is the last; places before a text are 0.
+    """
+    counts = [settle(documents.select("text").mapInArrow(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")))]
+    for order in range(ORDER - 1, 0, -1):
         # A shorter sequence counts once for each byte that comes before it.
-        counts = settle(counts.groupBy(F.col("gram").bitwiseAND((1 << 8 * (order - 1)) - 1).alias("gram")).agg(F.count("*").alias("n"))) if order > 1 else counts
-    return ByteModel(grams, contexts)
+        counts.insert(0, settle(counts[0].groupBy(_last(order)).agg(F.count("*").alias("n"))))
+    shorter = None
+    for order, table in enumerate(counts, 1):
+        seen = {r["n"]: r["k"] for r in table.where("n <= 4").groupBy("n").agg(F.count("*").alias("k")).collect()}
+        after = Window.partitionBy(F.shiftright("gram", 8))  # at most 256 rows
+        discount, total = _discount(F.col("n"), seen), F.sum("n").over(after)
+        table = table.select("gram", "n", ((F.col("n") - discount) / total).alias("own"), (F.sum(discount).over(after) / total).alias("left"))
+        if shorter is None:
+            table = table.withColumn("less", F.lit(1 / 256))
+        else:
+            table = table.join(shorter.select(F.col("gram").alias("end"), F.col("p").alias("less")), _last(order - 1) == F.col("end"))
+        shorter = table.select("gram", "n", (F.col("own") + F.col("left") * F.col("less")).alias("p"))
+    return settle(shorter.select("gram", "n", (-F.log2("p")).alias("bits")))
+
+
+def _last(order: int) -> Column:
+    return F.col("gram").bitwiseAND((1 << 8 * order) - 1).alias("gram")
 
 
 def apply_quality_rules(documents: DataFrame) -> DataFrame:
@@ -155,20 +141,28 @@ def apply_quality_rules(documents: DataFrame) -> DataFrame:
     Returns (doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, bits_per_byte, kept).
     """
-    shared = documents.sparkSession.sparkContext.broadcast(train_byte_model(documents))
+    model = sequence_bits(documents)
+    places = model.agg(F.sum("n")).first()[0] or 0
+    frequent = model.where(F.col("n") * (1 << FREQUENT_BITS) >= places).select("gram", "bits").toArrow().sort_by("gram")
+    shared = documents.sparkSession.sparkContext.broadcast([frequent.column("gram").to_numpy().astype(np.uint64), frequent.column("bits").to_numpy()])
     names = {"n_words": "words", "word_chars": "word_chars", "n_symbols": "symbols", "n_dup_lines": "dup_lines", "n_repeat_words": "repeat_words"}
 
     def run(batches: Batches) -> Batches:
-        model = shared.value
         for batch in batches:
             for part in slices(batch.column("text")):
                 counts = text_counts(part)
                 own = [batch.column(x).slice(part.first, part.n) for x in ("doc_id", "lang")]
-                yield pa.RecordBatch.from_arrays([*own, *(pa.array(counts[x]) for x in names.values()), pa.array(model.bits(part))], ["doc_id", "lang", *names, "bits_per_byte"])
+                known, others = _known_bits(part, *shared.value)
+                columns = [*own, *(pa.array(counts[x]) for x in names.values()), pa.array(np.diff(part.offsets).astype(np.int64)), pa.array(known), others]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang", *names, "bytes", "known", "others"])
 
-    schema = f"doc_id long, lang string, {', '.join(f'{x} long' for x in names)}, bits_per_byte double"
+    schema = f"doc_id long, lang string, {', '.join(f'{x} long' for x in names)}, bytes long, known double, others array<long>"
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    found = settle(documents.select("doc_id", F.col("lang").cast("string"), "text").mapInArrow(run, schema).withColumn("base_failed", failed))
+    found = documents.select("doc_id", F.col("lang").cast("string"), "text").mapInArrow(run, schema)
+    found = settle(found.withColumns({"base_failed": failed, "row": F.monotonically_increasing_id()}))
+    others = found.select("row", F.explode("others").alias("gram")).join(model, "gram").groupBy("row").agg(F.sum("bits").alias("rest"))
+    bits = (F.col("known") + F.coalesce("rest", F.lit(0.0))) / F.greatest("bytes", F.lit(1))
+    found = settle(found.drop("others").join(others, "row", "left").withColumn("bits_per_byte", bits))
     quartiles = found.where("not base_failed").groupBy("lang").agg(F.percentile_approx("bits_per_byte", [0.25, 0.75], 1000).alias("q"))
     low, high = F.col("q")[0], F.col("q")[1]
     bands = quartiles.select(F.col("lang").alias("of"), low.alias("low"), high.alias("high"), (REACH * (high - low)).alias("reach"))
