@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerflow import feed
-from ledgerflow.operators import checks, cleanse, customers, kmeans, profile, reconcile
+from ledgerflow.operators import checks, cleanse, customers, kmeans, profile, reconcile, repair
 from ledgerflow.operators import model as mdl
 from ledgerflow.operators.model import SegmentModel
 from ledgerflow.operators.publish import Warehouse
@@ -32,6 +32,7 @@ GOLD_TABLE = "analytics_customer_segments"
 CENTROIDS_TABLE = "segment_model_centroids"
 FEATURE_INFO_TABLE = "segment_model_feature_info"
 RELEASE = "segments_and_model"
+REPAIRED = "branch_gold"
 FEATURES = [feed.NUMERIC_FEATURE, feed.CATEGORY_FEATURE]
 K = 4
 
@@ -656,6 +657,22 @@ def keyed_diff_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.withColumnsRenamed({"reference_rows": "silver_rows", "equal_rows": "equal_silver_rows"})
 
 
+def branch_gold_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild a branch's damaged segmented table from its clean one, and publish it with the model recovered from it."""
+    clean, damaged = (read_table(spark, tables_dir, t) for t in ("branch_clean", "branch_segments"))
+    model = repair.recover_model(damaged)
+    *_, repaired = Warehouse(spark, warehouse_dir(spark)).publish_together(
+        REPAIRED,
+        RELEASE,
+        [
+            (model.centroids_frame(spark), CENTROIDS_TABLE, "Recovered segment model centroids", None),
+            (model.feature_info_frame(spark), FEATURE_INFO_TABLE, "Statistics of the rows that the model was recovered from", None),
+            (repair.rebuild_segments(clean, damaged, model), GOLD_TABLE, "Clean purchases with their kept or recovered segment", feed.GOLD_DESCRIPTIONS),
+        ],
+    )
+    return repaired
+
+
 def customer_segment_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Segments of buyers by their average purchase and mix of categories."""
     return customers.segment_customers(clean_of(spark, tables_dir), new_run_dir(spark, "customers"), K)

@@ -790,6 +790,27 @@ pairs AS (
 SELECT {_CLEAN}, cluster_id, differing_columns, silver_rows, equal_silver_rows FROM g JOIN pairs USING (r) WHERE len(differing_columns) > 0
 """
 
+BRANCH_GOLD_REPAIR = f"""
+WITH u AS (SELECT cluster_id, item_category, amount::DOUBLE AS a FROM branch_segments WHERE amount > 0 AND item_category IS NOT NULL),
+stats AS (SELECT avg(a) AS mean, stddev_samp(a) AS s FROM u),
+cent AS (SELECT cluster_id, count(*) AS n, avg(CASE WHEN s > 0 THEN (a - mean) / s ELSE 0 END) AS center FROM u, stats GROUP BY cluster_id),
+shares AS (SELECT cluster_id, item_category, count(*) / any_value(n) AS p FROM u JOIN cent USING (cluster_id) GROUP BY ALL),
+squares AS (SELECT cluster_id, sum(p * p) AS q FROM shares GROUP BY cluster_id),
+wanted AS (SELECT DISTINCT amount, item_category FROM branch_clean WHERE amount > 0 AND item_category IS NOT NULL),
+scored AS (
+  SELECT w.amount, w.item_category, arg_min(c.cluster_id, (
+    pow(CASE WHEN s > 0 THEN (w.amount::DOUBLE - mean) / s ELSE 0 END - center, 2) + q - 2 * coalesce(p, 0), c.cluster_id)) AS near
+  FROM wanted w CROSS JOIN stats CROSS JOIN cent c JOIN squares USING (cluster_id)
+    LEFT JOIN shares h ON h.cluster_id = c.cluster_id AND h.item_category = w.item_category GROUP BY ALL),
+votes AS (SELECT transaction_id, amount, item_category, cluster_id, count(*) AS n FROM branch_segments GROUP BY ALL),
+known AS (SELECT transaction_id, amount, item_category, arg_min(cluster_id, (-n, cluster_id)) AS known FROM votes GROUP BY ALL)
+SELECT {", ".join(f"b.{c}" for c in feed.CLEAN_NAMES)}, coalesce(known, near) AS cluster_id,
+  CASE WHEN known IS NOT NULL THEN 'kept' WHEN near IS NOT NULL THEN 'scored' ELSE 'unscorable' END AS cluster_source
+FROM branch_clean b
+  LEFT JOIN known k ON k.transaction_id = b.transaction_id AND k.amount IS NOT DISTINCT FROM b.amount AND k.item_category IS NOT DISTINCT FROM b.item_category
+  LEFT JOIN scored s ON s.amount = b.amount AND s.item_category = b.item_category
+"""
+
 TRANSACTION_HISTORY = _with(
     f""", o AS (
   SELECT *, row_number() OVER (PARTITION BY transaction_id_norm ORDER BY ingested_at, {_ORDER_ASC}) AS n
@@ -884,4 +905,5 @@ ORACLES = {
     "gold_from_latest": GOLD_FROM_LATEST,
     "silver_rows_equal_rows": SILVER_ROWS_EQUAL_ROWS,
     "keyed_diff_rows": KEYED_DIFF_ROWS,
+    "branch_gold_repair": BRANCH_GOLD_REPAIR,
 }

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow import feed
-from ledgerflow.operators import checks, cleanse, kmeans
+from ledgerflow.operators import checks, cleanse, kmeans, repair
 from ledgerflow.operators import model as mdl
 from ledgerflow.operators.model import Centroid, SegmentModel
 from ledgerflow.operators.publish import Warehouse
@@ -219,3 +219,22 @@ def test_training_refuses_a_model_with_an_empty_cluster(spark, work):
     clean = spark.createDataFrame([(Decimal(1), "Toys")] * 5, "amount decimal(38,9), item_category string")
     with pytest.raises(ValueError, match="all 3 clusters"):
         kmeans.train(clean, work, k=3, attempts=2)
+
+
+def test_damaged_segments_are_rebuilt_from_what_survives(spark):
+    clean = clean_frame(spark, [(10, "Toys"), (10, "Toys"), (90, "Books"), (95, "Books"), (12, "New"), (0, "Toys"), (5, None), (0, None)])
+    clean = clean.withColumn("transaction_id", F.when(F.col("transaction_id") == "T1", "T0").otherwise(F.col("transaction_id")))
+    # T0 is in two clusters equally often, T2 mostly in 7, T7 has no feature, and T3 survives with another amount only.
+    survivors = [("T0", 10, "Toys", 3), ("T0", 10, "Toys", 2), ("T2", 90, "Books", 7), ("T2", 90, "Books", 7), ("T2", 90, "Books", 2), ("T7", 0, None, 5), ("T3", 91, "Books", 7)]
+    damaged = spark.createDataFrame([(t, Decimal(a), c, k) for t, a, c, k in survivors], "transaction_id string, amount decimal(38,9), item_category string, cluster_id long")
+    model = repair.recover_model(damaged)
+    amounts = [float(a) for _, a, c, _ in survivors if c]
+    mean, std = np.mean(amounts), np.std(amounts, ddof=1)
+    assert [(c.centroid_id, c.weights) for c in model.centroids] == [(2, {"Toys": 0.5, "Books": 0.5}), (3, {"Toys": 1.0}), (7, {"Books": 1.0})]
+    assert [c.center for c in model.centroids] == pytest.approx([(x - mean) / std for x in (50, 10, 271 / 3)])
+    found = repair.rebuild_segments(clean, damaged, model)
+    rows = sorted((r["transaction_id"], r["cluster_id"], r["cluster_source"]) for r in found.where("transaction_id not in ('T5', 'T6')").collect())
+    assert rows == [("T0", 2, "kept")] * 2 + [("T2", 7, "kept"), ("T3", 7, "scored"), ("T4", 3, "scored"), ("T7", 5, "kept")]
+    assert {tuple(r) for r in found.where("transaction_id in ('T5', 'T6')").select("cluster_id", "cluster_source").collect()} == {(None, "unscorable")}
+    nothing = damaged.where("false")
+    assert {r["cluster_source"] for r in repair.rebuild_segments(clean, nothing, repair.recover_model(nothing)).collect()} == {"unscorable"}
