@@ -9,9 +9,10 @@ record numbers and decides whether the file is accepted.
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.sources import csv_files
@@ -38,6 +39,11 @@ def _name(path: str):
     return F.url_decode(F.replace(last, F.lit("+"), F.lit("%2B")))
 
 
+def _same_case(text: Column) -> Column:
+    """The text with A-Z in lower case and other letters as they are."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 class CsvFolder:
     """The uncompressed CSV files below ``path``, inspected.
 
@@ -59,6 +65,7 @@ class CsvFolder:
             F.min("id").alias("first"),
             F.sum(F.col("bytes") + 1).alias("bytes"),
             F.min_by(F.col("line") == csv_files.expected_header(self.columns), "id").alias("header"),
+            F.min_by(_same_case(F.col("line")) == _same_case(F.lit(csv_files.expected_header(self.columns))), "id").alias("similar"),
             F.min(F.when(~well_quoted, F.col("id"))).alias("quoting"),
             F.min(F.when(~whole, F.col("id"))).alias("count"),
         )
@@ -89,9 +96,35 @@ class CsvFolder:
 
     def records(self) -> DataFrame:
         """One row per record of each accepted file, as in ``csv_files.records``."""
-        accepted = self._blocks.join(self.files.where("reason is null").select("file", "file_name"), "file").select("file", "block", "shift", "file_name")
+        numbered = self._numbered(self.files.where("reason is null"))
+        return numbered.select(*self._values(), "source_file", "record_number")
+
+    def refused_records(self) -> DataFrame:
+        """One row per record of each refused file: source_file, record_number, its fields, problem, record_text.
+
+        ``problem`` is NULL for a good record, else the first of: ``header_mismatch``, where
+        the file's header differs in more than a byte-order mark and the case of A-Z, and
+        ``bad_quoting`` or ``wrong_field_count`` of this record.  Then the fields are
+        NULL and ``record_text`` is its line.
+        """
+        headers = self._blocks.groupBy("file").agg(F.min_by("similar", "block").alias("similar"))
+        numbered = self._numbered(self.files.where("reason is not null").join(headers, "file"), "similar")
+        problem = (
+            F.when(~F.col("similar"), "header_mismatch")
+            .when(~F.col("line").rlike(csv_files.LINE_PATTERN), "bad_quoting")
+            .when(F.size(csv_files.split_fields(F.col("line"))) != len(self.columns), "wrong_field_count")
+        )
+        judged = numbered.withColumn("problem", problem)
+        good = F.col("problem").isNull()
+        values = [F.when(good, value).alias(c) for c, value in zip(self.columns, self._values())]
+        return judged.select("source_file", "record_number", *values, "problem", F.when(~good, F.col("line")).alias("record_text"))
+
+    def _numbered(self, files: DataFrame, *keep: str) -> DataFrame:
+        """The lines after the header of some ``files``, with source_file and record_number."""
+        blocks = self._blocks.select("file", "block", "shift").join(files.select("file", F.col("file_name").alias("source_file"), *keep), "file")
         number = F.col("id") + F.col("shift")
-        numbered = self._all.join(accepted, ["file", "block"]).where(number > 0)
+        return self._all.join(blocks, ["file", "block"]).where(number > 0).select("line", "source_file", number.alias("record_number"), *keep)
+
+    def _values(self) -> list[Column]:
         fields = csv_files.split_fields(F.col("line"))
-        values = [csv_files.unquote(F.get(fields, i)).alias(c) for i, c in enumerate(self.columns)]
-        return numbered.select(*values, F.col("file_name").alias("source_file"), number.alias("record_number"))
+        return [csv_files.unquote(F.get(fields, i)).alias(c) for i, c in enumerate(self.columns)]
