@@ -13,16 +13,18 @@ meets in some table with probability ``(1 - (1 - s**ROWS)**HALVES) ** 2``,
 
 Documents with equal sets are linked to their smallest ``doc_id`` first, and
 only that one is searched.  Within a table key, documents are first compared
-with the smallest and the largest ``doc_id`` only, so a key shared by a third
-of all documents adds two pairs for each of them.
-
-Of these pairs the likeliest of each document is confirmed.  Members of a key
-may resemble each other more than its ends, as texts made from one template
-do, so an exact search among all documents that share a key then finds all
-pairs between the groups so far: with shingles ordered from rare to frequent,
-two similar sets share one among their first.  What a template gives to all
-its texts comes last in that order.  Every pair is confirmed on the full
-shingle sets before it links.
+with two of its members only, so a key shared by a third of all documents adds
+two pairs for each of them.  These are the smallest ``doc_id`` and the hub, which
+shares most halves with others: copies of one text resemble it more than each
+other.
+
+Of these pairs the likeliest of each document is confirmed, then all that would
+still join two groups.  Members of a key may resemble each other more than these
+two, as texts made from one template do, so an exact search among all documents
+that share a key then finds all pairs between the groups so far: with shingles
+ordered from rare to frequent, two similar sets share one among their first.
+What a template gives to all its texts comes last in that order.  Every pair is
+confirmed on the full shingle sets before it links.
 """
 
 from __future__ import annotations
@@ -87,19 +89,27 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _candidates(singles: DataFrame) -> DataFrame:
-    """Pairs (a, b) of a document and an end of a table key it is in, with the number of such keys."""
+    """Pairs (a, b) of a document and the smallest member or hub of a table key it is in, with the number of such keys."""
     halves = settle(singles.select("doc_id", F.posexplode("halves").alias("i", "half")))
     # Two documents share a key only if they share both of its halves, so lone halves need no key.
-    shared = settle(halves.groupBy("i", "half").agg(F.count("*").alias("n")).where("n > 1").drop("n"))
-    live = halves.join(shared, ["i", "half"]).groupBy("doc_id").agg(F.collect_list(F.struct("i", "half")).alias("h"))
+    shared = settle(halves.groupBy("i", "half").agg(F.count("*").alias("n")).where("n > 1"))
+    live = halves.join(shared, ["i", "half"]).groupBy("doc_id").agg(F.collect_list(F.struct("i", "half")).alias("h"), F.sum("n").alias("met"))
     left, right = (F.filter("h", lambda x: x["i"] < HALVES), F.filter("h", lambda x: x["i"] >= HALVES))
-    keys = live.select("doc_id", F.explode(left).alias("l"), right.alias("right")).select("doc_id", "l", F.explode("right").alias("r"))
-    keys = settle(keys.select("doc_id", F.xxhash64("l.i", "r.i", "l.half", "r.half").alias("key")))
-    ends = settle(keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high"))
-    pairs = keys.join(ends, "key").select("doc_id", F.explode(F.array("low", "high")).alias("end")).where("doc_id <> end")
+    keys = live.select("doc_id", "met", F.explode(left).alias("l"), right.alias("right")).select("doc_id", "met", "l", F.explode("right").alias("r"))
+    keys = settle(keys.select("doc_id", "met", F.xxhash64("l.i", "r.i", "l.half", "r.half").alias("key")))
+    hub = F.max_by("doc_id", F.struct("met", F.negative("doc_id"))).alias("hub")
+    ends = settle(keys.groupBy("key").agg(F.min("doc_id").alias("low"), hub, F.count("*").alias("n")).where("n > 1"))
+    pairs = keys.join(ends, "key").select("doc_id", F.explode(F.array("low", "hub")).alias("end")).where("doc_id <> end")
     return pairs.groupBy(F.greatest("doc_id", "end").alias("a"), F.least("doc_id", "end").alias("b")).agg(F.count("*").alias("keys"))
 
 
+def _across(pairs: DataFrame, group: DataFrame) -> DataFrame:
+    """The pairs whose documents are in different groups."""
+    for side in "ab":
+        pairs = pairs.join(group.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}")), side, "left")
+    return pairs.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     of = lambda side: sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"set_{side}"))
@@ -176,6 +186,13 @@ def _near_enough(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(x).filter(use) for x in "ab"], ["a", "b"])
 
 
+def _promising(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose sketches do not rule them out."""
+    parities = sets.mapInArrow(_parities, "doc_id long, size long, parity binary")
+    of = lambda side: parities.select(F.col("doc_id").alias(side), F.col("size").alias(f"size_{side}"), F.col("parity").alias(f"parity_{side}"))
+    return pairs.join(of("a"), "a").join(of("b"), "b").mapInArrow(_near_enough, "a long, b long")
+
+
 def _between(sets: DataFrame, group: DataFrame) -> DataFrame:
     """All pairs (a, b) of different groups whose sets may be similar enough."""
     parts = sets.join(group.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("doc_id", F.coalesce("component", "doc_id").alias("part"), "shingles")
@@ -189,9 +206,7 @@ def _between(sets: DataFrame, group: DataFrame) -> DataFrame:
     sided = F.expr("(x.size <= y.size and x.first) or (y.size <= x.size and y.first)")
     enough = (100 + PERCENT) * F.least("x.rest", "y.rest") >= PERCENT * (F.col("x.size") + F.col("y.size"))
     pairs = x.join(y, met & sided & enough).select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")).distinct()
-    parities = sets.mapInArrow(_parities, "doc_id long, size long, parity binary")
-    of = lambda side: parities.select(F.col("doc_id").alias(side), F.col("size").alias(f"size_{side}"), F.col("parity").alias(f"parity_{side}"))
-    return settle(pairs.join(of("a"), "a").join(of("b"), "b").mapInArrow(_near_enough, "a long, b long"))
+    return settle(_promising(pairs, sets))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -220,6 +235,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     best = pairs.groupBy("a").agg(F.max_by("b", F.struct("keys", F.negative("b"))).alias("b"))
     links = settle(_confirmed(best, sets))
     group = settle(connected_components(links))
+    # Groups that still belong together would meet in the search below with each of their members.
+    links = links.unionByName(settle(_confirmed(_promising(_across(pairs, group), sets), sets)))
+    group = settle(connected_components(links))
     more = _confirmed(_between(sets, group), sets)
 
     group = connected_components(copies.unionByName(links).unionByName(more))
