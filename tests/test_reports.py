@@ -112,3 +112,17 @@ def test_last_revision_and_cohorts_add_up_to_all_sales(spark, data_dir, scale):
     assert sum(r["sales_amount"] for r in cohorts) == sum(sales for _, sales, _ in monthly.values())
     assert all(r["retention"] == 1 for r in cohorts if r["months_since"] == 0)
     assert cleanse.clean_of(reports.raw_of(spark, tables)).select("customer_id").distinct().count() >= sum(r["cohort_customers"] for r in cohorts if r["months_since"] == 0)
+
+
+def test_customer_profile_groups_each_row_once(spark):
+    rows = [
+        ("T1", "A", "2025-01-01", "2025-01-05", "10", "Books", "TRUE"),
+        ("T2", " A ", "2025-01-02", "2025-01-05", "10", "Books", "TRUE"),
+        ("T3", "B", "2025-01-01", "2025-01-05", "10", "Books", "TRUE"),
+        ("T4", "B", "NULL", "2025-01-06", "10", "Toys", "TRUE"),
+        ("T5", "C", "2025-01-01", "2025-01-05", "-1", "Books", "TRUE"),
+    ]
+    found = profile.entity_profile(cleanse.validate(spark.createDataFrame(rows, feed.RAW_SCHEMA)))
+    assert tuple(found.first()) == (3, 2, 2, 2, 1, 1)
+    # An Expand step would hold several copies of every row in memory.
+    assert "Expand" not in found._jdf.queryExecution().toString()
