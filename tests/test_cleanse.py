@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerflow import feed
+from ledgerflow.functions import text
 from ledgerflow.operators import cleanse
 
 # A made-up purchase that passes every rule.
@@ -173,3 +174,9 @@ def test_split_is_lossless_and_disjoint(spark, rows):
     repartitioned = cleanse.route_clean(cleanse.validate(raw.repartition(3))).count()
     assert repartitioned == clean
     assert cleanse.route_clean(validated).filter(F.col("amount") <= 0).count() == 0
+
+
+def test_trim_removes_spaces_tabs_and_line_ends_only(spark):
+    texts = {"a b": "a b", " a": "a", "a\r\n": "a", "\t": "", "": "", None: None, "\x0b a": "\x0b a", "\x01 ": "\x01", "\u00a0a ": "\u00a0a"}
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select("t", text.strip_ws(F.col("t")))
+    assert dict(map(tuple, found.collect())) == texts
